@@ -79,6 +79,11 @@ def year(value: str | Column = "value") -> Column:
     return F.when(text.rlike(_FOUR_DIGITS), text.try_cast("int"))
 
 
+def year_as_text(year_column: str | Column = "year") -> Column:
+    """An integer year as its four-digit text (999 gives ``0999``)."""
+    return F.lpad(_col(year_column).cast("string"), 4, "0")
+
+
 def temperature_field(value: str | Column = "value") -> Column:
     """Characters 88-92, the raw temperature; null when the line is shorter."""
     v = _col(value)

@@ -195,7 +195,7 @@ def distinct_readings(observations: DataFrame) -> DataFrame:
         .select(
             F.col("station_id").alias("stationId"),
             fields.tenths_to_float("temp_tenths").alias("temperature"),
-            F.col("year").cast("string").alias("year"),
+            fields.year_as_text("year").alias("year"),
         )
     )
 

@@ -46,7 +46,7 @@ def valid_as_records(observations: DataFrame) -> DataFrame:
     return observations.select(
         F.col("station_id").alias("stationId"),
         fields.tenths_to_float("temp_tenths").alias("temperature"),
-        F.col("year").cast("string").alias("year"),
+        fields.year_as_text("year").alias("year"),
     )
 
 
@@ -96,7 +96,7 @@ def yearly_peaks(candidates: DataFrame) -> DataFrame:
 def valid_as_peak_candidates(observations: DataFrame) -> DataFrame:
     """Valid observation rows as (year text, float temperature, station)."""
     return observations.select(
-        F.col("year").cast("string").alias("year"),
+        fields.year_as_text("year").alias("year"),
         fields.tenths_to_float("temp_tenths").alias("temperature"),
         "station_id",
     )
@@ -105,6 +105,9 @@ def valid_as_peak_candidates(observations: DataFrame) -> DataFrame:
 def as_peak_pairs(peaks: DataFrame) -> DataFrame:
     """(year, temperature, station) rows as Avro key/value pairs."""
     return peaks.select(
-        F.struct(F.col("year").cast("string").alias("year"), F.col("temperature").cast("float").alias("temperature")).alias("key"),
+        F.struct(
+            F.col("year").cast("string").alias("year"),
+            F.col("temperature").cast("float").alias("temperature"),
+        ).alias("key"),
         F.col("station_id").alias("value"),
     )

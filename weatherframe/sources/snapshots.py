@@ -1,0 +1,59 @@
+"""Tables kept as a series of complete Parquet snapshots.
+
+A merge job reads the current snapshot, combines it with new rows and
+writes the result as the next snapshot directory (``snapshot=000001``,
+``snapshot=000002``, ...). Readers take the newest snapshot that Spark
+finished writing (it holds a ``_SUCCESS`` marker), so a job that dies
+mid-write leaves the previous snapshot current, and a job never reads
+and overwrites the same files. Old snapshots stay for readers still using
+them; removing them is left to the table's owner.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "snapshot="
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def snapshot_ids(spark: SparkSession, table_path: str, complete_only: bool = True) -> list[int]:
+    """Ids of the snapshots of a table, ascending; by default only complete ones."""
+    root, fs = _hadoop_path(spark, table_path)
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith(_PREFIX):
+            continue
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if not complete_only or fs.exists(marker):
+            ids.append(int(name[len(_PREFIX):]))
+    return sorted(ids)
+
+
+def snapshot_path(table_path: str, snapshot_id: int) -> str:
+    return f"{table_path.rstrip('/')}/{_PREFIX}{snapshot_id:06d}"
+
+
+def read_current(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The newest complete snapshot, or an empty table of ``schema``."""
+    ids = snapshot_ids(spark, table_path)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshot_path(table_path, ids[-1]))
+
+
+def write_next(df: DataFrame, table_path: str) -> str:
+    """Write ``df`` as the table's next snapshot and return its path."""
+    spark = df.sparkSession
+    ids = snapshot_ids(spark, table_path, complete_only=False)
+    target = snapshot_path(table_path, (ids[-1] + 1) if ids else 1)
+    df.write.mode("errorifexists").parquet(target)
+    return target
