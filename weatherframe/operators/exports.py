@@ -23,7 +23,7 @@ from weatherframe.operators import aggregates
 RECORD_COLUMNS = ("stationId", "temperature", "year")
 
 # The missing sentinel as the exports store it: 999.9 as a 32-bit float.
-SENTINEL_FLOAT = F.lit(999.9).cast("float")
+SENTINEL_DEGREES = 999.9
 
 
 def _float(column: str | Column) -> Column:
@@ -38,7 +38,7 @@ def normalize_zero(temperature: str | Column) -> Column:
 
 def not_sentinel(temperature: str | Column) -> Column:
     """True for temperatures that are not the 999.9 sentinel (as a float)."""
-    return _float(temperature) != SENTINEL_FLOAT
+    return _float(temperature) != F.lit(SENTINEL_DEGREES).cast("float")
 
 
 def valid_as_records(observations: DataFrame) -> DataFrame:

@@ -101,3 +101,29 @@ def fail_on_unreadable(observations: DataFrame) -> DataFrame:
     return observations.withColumn(
         "status", F.when(unreadable, F.raise_error(reason)).otherwise(F.col("status"))
     )
+
+
+# Columns of the current-observation table kept by the upsert job.
+CURRENT_COLUMNS = (
+    "source",
+    "byte_offset",
+    "file_modified",
+    "station_id",
+    "year",
+    "temp_tenths",
+    "quality",
+    "status",
+)
+
+
+def latest_line_versions(rows: DataFrame) -> DataFrame:
+    """One row per (source, byte_offset): the one from the latest file version.
+
+    Rows of one line with the same ``file_modified`` are copies, so taking
+    the greatest struct led by ``file_modified`` is deterministic. The
+    aggregate has a map-side partial step: copies of a line, however many,
+    collapse before the shuffle.
+    """
+    payload = [c for c in CURRENT_COLUMNS if c not in ("source", "byte_offset")]
+    latest = rows.groupBy("source", "byte_offset").agg(F.max(F.struct(*payload)).alias("_l"))
+    return latest.select("source", "byte_offset", *[F.col(f"_l.{c}").alias(c) for c in payload])

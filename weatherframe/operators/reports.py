@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherframe.functions import fields
 from weatherframe.sources.text import decimal_tenths
 
 # Years before this boundary fall in era 0, the rest in era 1.
@@ -84,7 +85,7 @@ def station_report_lines(readings: DataFrame) -> DataFrame:
         F.lit(STATION_GAP),
         decimal_tenths("temp_tenths"),
         F.lit(TEMPERATURE_GAP),
-        F.col("year").cast("string"),
+        fields.year_as_text("year"),
     )
     reading_lines = per_year.select(
         "station_id",
