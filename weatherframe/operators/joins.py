@@ -1,0 +1,34 @@
+"""Joins whose small side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weatherframe import session
+
+# Largest number of rows broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def join_checked(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is small.
+
+    ``small`` is checkpointed to the shared folder and counted; up to
+    ``max_broadcast_rows`` it is broadcast (no shuffle of ``big``). Beyond
+    that both sides are shuffled on the keys and adaptive execution splits
+    skewed partitions of ``big``.
+    """
+    session.ensure_checkpoint_dir(big.sparkSession)
+    materialized = small.checkpoint(eager=True)
+    if materialized.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(materialized), list(keys), how)
+    return big.join(materialized, list(keys), how)

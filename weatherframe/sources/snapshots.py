@@ -22,6 +22,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written at ``path``."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
 def snapshot_ids(spark: SparkSession, table_path: str, complete_only: bool = True) -> list[int]:
     """Ids of the snapshots of a table, ascending; by default only complete ones."""
     root, fs = _hadoop_path(spark, table_path)
