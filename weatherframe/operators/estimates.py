@@ -8,7 +8,7 @@
   returned value is a value of the group.
 * Sigma clipping works on per-group histograms of the integer tenths, whose
   size is bounded by the number of distinct temperatures, not by the number
-  of readings.
+  of readings, with a fold of built-in higher-order functions.
 * Anomaly flags compare each reading with a per-station, per-month model.
 """
 
@@ -16,8 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,45 +93,98 @@ def tenths_histogram(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
     return observations.groupBy(*keys, "temp_tenths").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _state(**fields_: Column) -> Column:
+    return F.struct(*[fields_[name].alias(name) for name in _CLIP_STATE])
+
+
+# Fields of the clipping fold's state. ``phase`` cycles 0 (count and mean
+# of the kept values), 1 (their spread), 2 (drop values beyond the limit).
+_CLIP_STATE = ("phase", "lo", "hi", "n", "mean", "std", "rounds", "done")
+
+
 def clipped_means(observations: DataFrame, keys: Sequence[str], sigmas: float = 3.0) -> DataFrame:
-    """Mean per group after repeatedly dropping values beyond ``sigmas`` standard
-    deviations, until a pass drops nothing.
-
-    Readings are first reduced to a histogram per group by a hash
-    aggregate; only histograms are shuffled into the grouped Pandas step,
-    and each holds at most one row per distinct temperature (the
-    temperature field has five characters), however many readings the group
-    has. Returns the keys, ``clipped_mean``, ``kept`` and ``rounds``.
+    """Mean per group after repeatedly dropping values beyond ``sigmas``
+    (population) standard deviations, until a pass drops nothing.
+
+    Readings are first reduced by a hash aggregate to a histogram per group,
+    which holds at most one entry per distinct temperature (the field has
+    five characters), however many readings the group has. Each histogram
+    is then clipped by a fold of built-in higher-order functions, all inside
+    the JVM: the values kept always form a range ``[lo, hi]``, and every
+    pass narrows it. Returns the keys, ``clipped_mean``, ``kept`` and
+    ``rounds`` (passes that dropped something).
     """
     k = list(keys)
-    histogram = tenths_histogram(observations, k)
-    schema = ", ".join(
-        [f"{f.name} {f.dataType.simpleString()}" for f in histogram.schema.fields if f.name in k]
-        + ["clipped_mean double", "kept bigint", "rounds int"]
+    histogram = tenths_histogram(observations, k).select(
+        *k,
+        F.struct(
+            F.col("temp_tenths").cast("double").alias("t"), F.col("count").cast("double").alias("c")
+        ).alias("entry"),
+    )
+    grouped = histogram.groupBy(*k).agg(F.collect_list("entry").alias("h"))
+    h = F.col("h")
+
+    def kept(st: Column) -> Column:
+        return F.filter(h, lambda x: (x["t"] >= st["lo"]) & (x["t"] <= st["hi"]))
+
+    def same(st: Column, **changes: Column) -> Column:
+        return _state(**{name: changes.get(name, st[name]) for name in _CLIP_STATE})
+
+    def step(st: Column, _: Column) -> Column:
+        totals = F.aggregate(
+            kept(st),
+            F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("s")),
+            lambda acc, x: F.struct(
+                (acc["n"] + x["c"]).alias("n"), (acc["s"] + x["t"] * x["c"]).alias("s")
+            ),
+        )
+        moments = same(st, phase=F.lit(1), n=totals["n"], mean=totals["s"] / totals["n"])
+        spread = F.aggregate(
+            kept(st), F.lit(0.0), lambda acc, x: acc + (x["t"] - st["mean"]) ** 2 * x["c"]
+        )
+        deviation = same(st, phase=F.lit(2), std=F.sqrt(spread / st["n"]))
+        survivors = F.filter(
+            kept(st), lambda x: F.abs(x["t"] - st["mean"]) <= F.lit(sigmas) * st["std"]
+        )
+        values = F.transform(survivors, lambda x: x["t"])
+        dropped = F.size(survivors) < F.size(kept(st))
+        clipped = F.when(
+            dropped,
+            same(
+                st,
+                phase=F.lit(0),
+                lo=F.array_min(values),
+                hi=F.array_max(values),
+                rounds=st["rounds"] + 1,
+            ),
+        ).otherwise(same(st, done=F.lit(True)))
+        return (
+            F.when(st["done"], st)
+            .when(st["phase"] == 0, moments)
+            .when(st["phase"] == 1, deviation)
+            .otherwise(clipped)
+        )
+
+    start = _state(
+        phase=F.lit(0),
+        lo=F.lit(float("-inf")),
+        hi=F.lit(float("inf")),
+        n=F.lit(0.0),
+        mean=F.lit(0.0),
+        std=F.lit(0.0),
+        rounds=F.lit(0),
+        done=F.lit(False),
+    )
+    # Each pass takes three steps and drops at least one distinct value, so
+    # 3 * (entries + 1) steps always reach the end; finished steps cost nothing.
+    passes = F.sequence(F.lit(0), F.size(h) * 3 + 3)
+    final = F.aggregate(passes, start, step)
+    return grouped.select(
+        *k,
+        (final["mean"] / 10).alias("clipped_mean"),
+        final["n"].cast("bigint").alias("kept"),
+        final["rounds"].alias("rounds"),
     )
-
-    # Defined here, with no reference to this module, so that executors
-    # receive the function itself and need only numpy and pandas.
-    def clip(group: pd.DataFrame) -> pd.DataFrame:
-        values = group["temp_tenths"].to_numpy(dtype=np.float64)
-        counts = group["count"].to_numpy(dtype=np.float64)
-        keep = np.ones(len(values), dtype=bool)
-        rounds = 0
-        while True:
-            n = counts[keep].sum()
-            mean = float((values[keep] * counts[keep]).sum() / n)
-            std = float(np.sqrt(((values[keep] - mean) ** 2 * counts[keep]).sum() / n))
-            drop = keep & (np.abs(values - mean) > sigmas * std)
-            if not drop.any():
-                break
-            keep &= ~drop
-            rounds += 1
-        kept = int(n)
-        row = {key: group[key].iloc[0] for key in k}
-        row.update(clipped_mean=mean / 10.0, kept=kept, rounds=rounds)
-        return pd.DataFrame([row])
-
-    return histogram.groupBy(*k).applyInPandas(clip, schema)
 
 
 def station_month_model(observations: DataFrame) -> DataFrame:

@@ -154,11 +154,12 @@ def backfilled_years(observations: DataFrame) -> DataFrame:
 def file_corrections(lines: DataFrame) -> DataFrame:
     """Lines whose text changed between consecutive versions of their file.
 
-    Copies are removed first (with a map-side partial step), then each
-    (source, byte_offset) orders its versions; the window groups are as
-    small as the number of versions of one line.
+    Copies (identical rows) are removed first by a hash aggregate with a
+    map-side partial step, then each (source, byte_offset) orders its
+    versions; the window groups are as small as the number of versions of
+    one line.
     """
-    versions = lines.dropDuplicates(list(LINE)).select(*LINE, "value")
+    versions = lines.select(*LINE, "value").distinct()
     by_time = Window.partitionBy("source", "byte_offset").orderBy("file_modified")
     paired = versions.select(
         "source",

@@ -71,7 +71,8 @@ def _append_new_lines(table_path: str):
             *INGESTED_COLUMNS, F.to_date("file_modified").alias("landed_date")
         )
         if snapshots.path_exists(spark, table_path):
-            dates = [r[0] for r in typed.select("landed_date").distinct().collect()]
+            landed = batch.select(F.to_date("file_modified").alias("d")).distinct()
+            dates = [r.d for r in landed.collect()]
             stored = (
                 spark.read.parquet(table_path)
                 .where(F.col("landed_date").isin(dates))
