@@ -54,6 +54,14 @@ def test_incremental_ingest_keeps_each_line_version_once(spark, scratch):
     assert again.count() == result.count() == 8
 
 
+def test_incremental_ingest_without_listing_sources(spark, scratch):
+    def job(spark, landing, work, per_trigger):
+        return jobs.incremental_ingest(spark, landing, work, per_trigger, max_listed_sources=0)
+
+    result, everything = run_twice(spark, scratch, job)
+    assert result.count() == everything.distinct().count() == 8
+
+
 def test_yearly_mean_stream_equals_batch(spark, scratch):
     result, everything = run_twice(spark, scratch, jobs.yearly_mean)
     valid = policies.filter_valid(ingest.ingest_observations(everything), policies.STRICT)

@@ -27,6 +27,10 @@ from weatherframe.streaming import landing
 # Columns identifying one line of one file version.
 LINE_KEY = ("source", "byte_offset", "file_modified")
 
+# A micro-batch naming at most this many sources looks up stored lines of
+# those sources only; beyond it, of its landing dates only.
+MAX_LISTED_SOURCES = 10000
+
 INGESTED_COLUMNS = (
     "source",
     "byte_offset",
@@ -54,32 +58,40 @@ def _update_log(aggregated: DataFrame, work_dir: str) -> None:
     landing.run_available(writer)
 
 
-def _append_new_lines(table_path: str):
+def _append_new_lines(table_path: str, max_listed_sources: int = MAX_LISTED_SOURCES):
     """A ``foreachBatch`` writer that appends only lines the table lacks.
 
-    Copies inside the micro-batch are removed first. The table is
-    partitioned by landing date (the date of ``file_modified``), so lines
-    already stored are looked up only in the partitions of the dates the
-    micro-batch holds, and removed by an anti-join. A micro-batch that is
-    re-run after a failure finds its own rows and adds nothing.
+    Copies inside the micro-batch are removed first. Lines already stored
+    are found by an anti-join with the stored keys, read only where they can
+    be: the table is partitioned by landing date (the date of
+    ``file_modified``) and sorted by source inside its files, so the lookup
+    reads just the partitions of the batch's dates and, when the batch
+    names at most ``max_listed_sources`` sources, just the row groups of
+    those sources. A micro-batch re-run after a failure finds its own rows
+    and adds nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.dropDuplicates(list(LINE_KEY))
+        # Copies of a line are identical rows, so a hash distinct removes them.
+        lines = batch.select("source", "byte_offset", "value", "file_modified").distinct()
         typed = ingest.ingest_observations(lines).select(
             *INGESTED_COLUMNS, F.to_date("file_modified").alias("landed_date")
         )
         if snapshots.path_exists(spark, table_path):
             landed = batch.select(F.to_date("file_modified").alias("d")).distinct()
             dates = [r.d for r in landed.collect()]
-            stored = (
-                spark.read.parquet(table_path)
-                .where(F.col("landed_date").isin(dates))
-                .select(*LINE_KEY)
-            )
-            typed = typed.join(stored, list(LINE_KEY), "left_anti")
-        typed.write.mode("append").partitionBy("landed_date").parquet(table_path)
+            stored = spark.read.parquet(table_path).where(F.col("landed_date").isin(dates))
+            sources = batch.select("source").distinct().limit(max_listed_sources + 1).collect()
+            if len(sources) <= max_listed_sources:
+                stored = stored.where(F.col("source").isin([r.source for r in sources]))
+            typed = typed.join(stored.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+        # Group rows of one landing date into few tasks so each date gets few
+        # files; adaptive execution still splits a date that is very large.
+        balanced = typed.hint("rebalance", "landed_date").sortWithinPartitions(
+            "landed_date", "source", "byte_offset"
+        )
+        balanced.write.mode("append").partitionBy("landed_date").parquet(table_path)
 
     return write
 
@@ -89,6 +101,7 @@ def incremental_ingest(
     landing_dir: str,
     work_dir: str,
     max_files_per_trigger: int | None = None,
+    max_listed_sources: int = MAX_LISTED_SOURCES,
 ) -> DataFrame:
     """Append the typed rows of newly landed files to ``<work_dir>/table``.
 
@@ -101,7 +114,7 @@ def incremental_ingest(
     """
     stream = landing.landed_lines(spark, landing_dir, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(
-        _append_new_lines(f"{work_dir}/table")
+        _append_new_lines(f"{work_dir}/table", max_listed_sources)
     )
     landing.run_available(writer)
     return spark.read.parquet(f"{work_dir}/table").select(*INGESTED_COLUMNS)
