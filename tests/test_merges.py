@@ -28,10 +28,10 @@ def test_upsert_replaces_older_versions_and_is_idempotent(spark, scratch):
     old, new = versions(spark)
     table = f"{scratch}/current"
     observations.upsert_lines(old, table)
-    first = observations.upsert_lines(new, table)
-    again = observations.upsert_lines(new, table)
-    assert as_multiset(first.collect()) == as_multiset(again.collect())
-    by_offset = {r.byte_offset: (r.file_modified, r.temp_tenths) for r in first.collect()}
+    first = observations.upsert_lines(new, table).collect()
+    again = observations.upsert_lines(new, table).collect()
+    assert as_multiset(first) == as_multiset(again)
+    by_offset = {r.byte_offset: (r.file_modified, r.temp_tenths) for r in first}
     assert by_offset == {0: (T2, 11), 106: (T2, 20), 212: (T1, 30)}
 
 
@@ -39,6 +39,7 @@ def test_upsert_order_of_versions_does_not_matter(spark, scratch):
     old, new = versions(spark)
     observations.upsert_lines(new, f"{scratch}/a")
     a = observations.upsert_lines(old.union(old), f"{scratch}/a")
+    assert a.count() == 3
     b = observations.upsert_lines(old.union(new), f"{scratch}/b")
     assert as_multiset(a.collect()) == as_multiset(b.collect())
 
@@ -53,12 +54,12 @@ def test_partial_upsert_keeps_last_written_and_cleans_labels(spark, scratch):
         ("b2", "quality", 1950, 0, 0, T1),
     ]
     table = f"{scratch}/partials"
-    current = summary_jobs.upsert_partials(spark.createDataFrame(rows, schema), table)
+    current = summary_jobs.upsert_partials(spark.createDataFrame(rows, schema), table).collect()
     again = summary_jobs.upsert_partials(spark.createDataFrame(rows, schema), table)
-    got = sorted((r.source, r.policy, r.sum_tenths, r.n) for r in current.collect())
+    got = sorted((r.source, r.policy, r.sum_tenths, r.n) for r in current)
     assert got == [("b1", "strict", 30, 3), ("b2", "quality", 0, 0)]
-    assert as_multiset(current.collect()) == as_multiset(again.collect())
-    means = {r.policy: r.mean_temperature for r in summaries.means_from_partials(current).collect()}
+    assert as_multiset(current) == as_multiset(again.collect())
+    means = {r.policy: r.mean_temperature for r in summaries.means_from_partials(again).collect()}
     assert means == {"strict": 1.0, "quality": None}
 
 

@@ -116,14 +116,16 @@ CURRENT_COLUMNS = (
 )
 
 
-def latest_line_versions(rows: DataFrame) -> DataFrame:
+def latest_line_versions(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (source, byte_offset): the one from the latest file version.
 
     Rows of one line with the same ``file_modified`` are copies, so taking
     the greatest struct led by ``file_modified`` is deterministic. The
     aggregate has a map-side partial step: copies of a line, however many,
-    collapse before the shuffle.
+    collapse before the shuffle. ``carry`` names columns that are functions
+    of the key (such as its storage bucket) to keep in the result.
     """
     payload = [c for c in CURRENT_COLUMNS if c not in ("source", "byte_offset")]
-    latest = rows.groupBy("source", "byte_offset").agg(F.max(F.struct(*payload)).alias("_l"))
-    return latest.select("source", "byte_offset", *[F.col(f"_l.{c}").alias(c) for c in payload])
+    key = ["source", "byte_offset", *carry]
+    latest = rows.groupBy(*key).agg(F.max(F.struct(*payload)).alias("_l"))
+    return latest.select(*key, *[F.col(f"_l.{c}").alias(c) for c in payload])

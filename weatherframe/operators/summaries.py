@@ -22,22 +22,24 @@ def clean_policy(policy: str | Column = "policy") -> Column:
     return F.lower(F.regexp_replace(p, r"^\s+|\s+$", ""))
 
 
-def current_partials(partials: DataFrame) -> DataFrame:
+def current_partials(partials: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One current row per (source, policy, year) of a partial-summary table.
 
     Rows from incomplete writes (null sum or count) are ignored, policy
     labels are normalized, and the row written last wins. Identical
     repeats are one row; the winner is chosen by the whole row, so the
-    result does not depend on which copy a task saw first.
+    result does not depend on which copy a task saw first. ``carry`` names
+    columns that are functions of the key (such as its storage bucket).
     """
     cleaned = partials.where(
         F.col("sum_tenths").isNotNull() & F.col("n").isNotNull()
     ).withColumn("policy", clean_policy())
-    latest = cleaned.groupBy(*PARTIAL_KEY).agg(
+    latest = cleaned.groupBy(*PARTIAL_KEY, *carry).agg(
         F.max(F.struct("written_at", "sum_tenths", "n")).alias("_last")
     )
     return latest.select(
         *PARTIAL_KEY,
+        *carry,
         F.col("_last.sum_tenths").alias("sum_tenths"),
         F.col("_last.n").alias("n"),
         F.col("_last.written_at").alias("written_at"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weatherframe import session
 from weatherframe.functions import fields
 from weatherframe.operators import ingest, policies
-from weatherframe.sources import snapshots, tables, text
+from weatherframe.sources import bucketed, tables, text
 
 # Every line parsed as the field rules define, as a SQL common table expression.
 PARSED_LINES_SQL = """parsed AS (
@@ -253,11 +253,6 @@ def find_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-CURRENT_OBSERVATIONS_SCHEMA = (
-    "source string, byte_offset bigint, file_modified timestamp, station_id string,"
-    " year int, temp_tenths int, quality string, status string"
-)
-
 UPSERT_OBSERVATIONS_SQL = _with_parsed(
     "SELECT source, byte_offset, file_modified, station_id, year, temp_tenths, quality, status"
     " FROM (SELECT *, row_number() OVER (PARTITION BY source, byte_offset"
@@ -265,19 +260,23 @@ UPSERT_OBSERVATIONS_SQL = _with_parsed(
 )
 
 
-def upsert_lines(lines: DataFrame, table_path: str) -> DataFrame:
+def upsert_lines(lines: DataFrame, table_path: str, buckets: int = bucketed.DEFAULT_BUCKETS) -> DataFrame:
     """Merge landed lines into the current observation table at ``table_path``.
 
     New lines are inserted; a line from a later version of its file replaces
     the older one; offsets found only in an older version stay. Merging the
     same lines again, or versions in any order, gives the same table. The
-    merged table is written as the table's next snapshot and returned.
+    table is bucketed by source, and a merge rewrites only the buckets of
+    the sources it brings. Returns the current table.
     """
-    spark = lines.sparkSession
-    current = snapshots.read_current(spark, table_path, CURRENT_OBSERVATIONS_SCHEMA)
     incoming = ingest.ingest_observations(lines).select(*ingest.CURRENT_COLUMNS)
-    merged = ingest.latest_line_versions(current.unionByName(incoming))
-    return spark.read.parquet(snapshots.write_next(merged, table_path))
+    return bucketed.merge_into(
+        incoming,
+        table_path,
+        ["source"],
+        lambda rows: ingest.latest_line_versions(rows, carry=(bucketed.BUCKET,)),
+        buckets,
+    )
 
 
 def upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

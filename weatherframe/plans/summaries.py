@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherframe import session
 from weatherframe.operators import ingest, policies, summaries
 from weatherframe.plans.observations import PARSED_LINES_SQL
-from weatherframe.sources import snapshots, tables
+from weatherframe.sources import bucketed, tables
 
 PARTIALS_SCHEMA = "source string, policy string, year int, sum_tenths bigint, n bigint, written_at timestamp"
 
@@ -32,18 +32,24 @@ CURRENT_PARTIALS_SQL = """current_partials AS (
 UPSERT_YEAR_PARTIALS_SQL = f"WITH {CURRENT_PARTIALS_SQL}\nSELECT * FROM current_partials"
 
 
-def upsert_partials(new_partials: DataFrame, table_path: str) -> DataFrame:
+def upsert_partials(
+    new_partials: DataFrame, table_path: str, buckets: int = bucketed.DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge partial-summary rows into the summary table at ``table_path``.
 
     A later written row replaces the earlier one for its (source, policy,
-    year); merging the same rows again leaves the table as it was. Returns
-    the new current table.
+    year); merging the same rows again leaves the table as it was. The
+    table is bucketed by batch, and a merge rewrites only the buckets of the
+    batches it brings. Returns the current table.
     """
-    spark = new_partials.sparkSession
-    current = snapshots.read_current(spark, table_path, PARTIALS_SCHEMA)
     incoming = new_partials.select(*[f.split()[0] for f in PARTIALS_SCHEMA.split(", ")])
-    merged = summaries.current_partials(current.unionByName(incoming))
-    return spark.read.parquet(snapshots.write_next(merged, table_path))
+    return bucketed.merge_into(
+        incoming,
+        table_path,
+        ["source"],
+        lambda rows: summaries.current_partials(rows, carry=(bucketed.BUCKET,)),
+        buckets,
+    )
 
 
 def upsert_year_partials(spark: SparkSession, tables_dir: str) -> DataFrame:

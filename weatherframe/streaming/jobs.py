@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
 from weatherframe.operators import ingest, policies
-from weatherframe.sources import snapshots
+from weatherframe.sources import bucketed
 from weatherframe.streaming import landing
 
 # Columns identifying one line of one file version.
@@ -78,7 +78,7 @@ def _append_new_lines(table_path: str, max_listed_sources: int = MAX_LISTED_SOUR
         typed = ingest.ingest_observations(lines).select(
             *INGESTED_COLUMNS, F.to_date("file_modified").alias("landed_date")
         )
-        if snapshots.path_exists(spark, table_path):
+        if bucketed.path_exists(spark, table_path):
             landed = batch.select(F.to_date("file_modified").alias("d")).distinct()
             dates = [r.d for r in landed.collect()]
             stored = spark.read.parquet(table_path).where(F.col("landed_date").isin(dates))
