@@ -126,3 +126,14 @@ def test_empty_input_gives_empty_report(spark, scratch):
     means = reports.readable_means(empty)
     assert means.count() == 0
     assert means.columns == ["year", "mean_temperature"]
+
+
+def test_repeated_readings_expand_in_bounded_chunks(spark, scratch, monkeypatch):
+    from weatherframe.operators import reports as report_ops
+
+    monkeypatch.setattr(report_ops, "EXPANSION_CHUNK", 3)
+    rows = [("011990-99999", 22, 1950)] * 7 + [("011990-99999", 22, 1951)] * 3
+    readings = spark.createDataFrame(rows, "station_id string, temp_tenths int, year int")
+    reports.write_station_report(readings, f"{scratch}/chunks")
+    lines = read_parts(f"{scratch}/chunks")
+    assert lines == ["011990-99999        2.2     1950"] * 7 + ["011990-99999        2.2     1951"] * 3 + [""]

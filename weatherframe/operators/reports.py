@@ -23,6 +23,9 @@ ERA_BOUNDARY = 1930
 STATION_GAP = " " * 8
 TEMPERATURE_GAP = " " * 5
 
+# Most report lines generated from one row at a time.
+EXPANSION_CHUNK = 4096
+
 # Sorts after every four-digit year: places a group's blank line last.
 _AFTER_ALL_YEARS = 10000
 
@@ -87,11 +90,21 @@ def station_report_lines(readings: DataFrame) -> DataFrame:
         F.lit(TEMPERATURE_GAP),
         fields.year_as_text("year"),
     )
-    reading_lines = per_year.select(
+    # Expand each count in chunks of at most EXPANSION_CHUNK lines, so no row
+    # ever holds more than that many copies, however many readings repeat.
+    chunks = per_year.select(
+        "station_id",
+        "temp_tenths",
+        "year",
+        "_c",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / EXPANSION_CHUNK))).alias("_chunk"),
+    )
+    size = F.least(F.lit(EXPANSION_CHUNK), F.col("_c") - F.col("_chunk") * EXPANSION_CHUNK)
+    reading_lines = chunks.select(
         "station_id",
         "temp_tenths",
         "year",
-        F.explode(F.array_repeat(line, F.col("_c").cast("int"))).alias("value"),
+        F.explode(F.array_repeat(line, size.cast("int"))).alias("value"),
     )
     separators = per_year.select("station_id", "temp_tenths").distinct().select(
         "station_id", "temp_tenths", F.lit(_AFTER_ALL_YEARS).alias("year"), F.lit("").alias("value")
