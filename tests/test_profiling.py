@@ -11,7 +11,7 @@ TIMED = "source string, byte_offset bigint, file_modified timestamp, observed_at
 
 
 def brute_force_late_lines(rows):
-    """Quadratic reference: compare each line with every earlier line of its version."""
+    """Quadratic brute force: compare each line with every earlier line of its version."""
     lines = {(s, o, m): t for s, o, m, t in rows if t is not None}
     out = set()
     for (s, o, m), t in lines.items():

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as the SQL.
+"""Every job with a SQL statement of its result returns the same rows as the SQL.
 
 Runs on the smallest tables and on the odd copy (nulls, repeated rows and
 repeated keys).
