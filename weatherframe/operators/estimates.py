@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherframe import session
 from weatherframe.functions import fields
 
 # Relative standard deviation of the distinct-count sketches.
@@ -60,7 +61,8 @@ def approx_distinct_by(
     aggs = [F.approx_count_distinct(item, SKETCH_RSD).alias("_estimate")]
     if count_rows:
         aggs.append(F.count(F.lit(1)).alias(count_rows))
-    sketched = rows.groupBy(*k).agg(*aggs)
+    # One sketch row per group: materialized once, then used twice.
+    sketched = session.materialize(rows.groupBy(*k).agg(*aggs), "sketches")
     small = sketched.where(F.col("_estimate") < exact_below).select(*k)
     if k == ["year"]:
         small = F.broadcast(small)  # at most MAX_YEARS rows

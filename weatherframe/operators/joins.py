@@ -22,13 +22,12 @@ def join_checked(
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is small.
 
-    ``small`` is checkpointed to the shared folder and counted; up to
+    ``small`` is written once to the shared folder and counted; up to
     ``max_broadcast_rows`` it is broadcast (no shuffle of ``big``). Beyond
     that both sides are shuffled on the keys and adaptive execution splits
     skewed partitions of ``big``.
     """
-    session.ensure_checkpoint_dir(big.sparkSession)
-    materialized = small.checkpoint(eager=True)
+    materialized = session.materialize(small, "join_side")
     if materialized.count() <= max_broadcast_rows:
         return big.join(F.broadcast(materialized), list(keys), how)
     return big.join(materialized, list(keys), how)

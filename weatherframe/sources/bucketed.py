@@ -7,10 +7,10 @@ resolves old and new rows into the current ones, and replaces just those
 bucket folders with a dynamic partition overwrite; the rest of the table
 is not read or written.
 
-Before the overwrite the merged rows are checkpointed to the shared
+Before the overwrite the merged rows are written once to the shared
 checkpoint folder, so the write never reads the files it replaces and a
-lost executor recomputes from the checkpoint rather than from a half
-replaced table.
+lost executor recomputes from that copy rather than from a half replaced
+table.
 """
 
 from __future__ import annotations
@@ -69,8 +69,7 @@ def merge_into(
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
         stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
         incoming = stored.unionByName(incoming)
-    session.ensure_checkpoint_dir(spark)
-    merged = resolve(incoming).checkpoint(eager=True)
+    merged = session.materialize(resolve(incoming), "merged_buckets")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
