@@ -8,6 +8,12 @@ Positions are 1-based characters of the line exactly as stored: nothing is
 trimmed, so a byte order mark or a trailing carriage return shifts or
 lengthens the line like any other character.
 
+Finding the n-th character of a UTF-8 string means walking it from the
+start, and a line is sliced a dozen times. Almost every line is plain
+ASCII, where characters and bytes coincide, so each line is checked once
+(its character count equals its byte count) and ASCII lines are sliced by
+byte position; other lines are sliced by character as usual.
+
 Layout of the fields this module reads:
 
 ====================  ==========  ===============================================
@@ -53,24 +59,36 @@ def _col(value: str | Column) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _is_ascii(v: Column) -> Column:
+    return F.length(v) == F.octet_length(v)
+
+
+def _chars(v: Column) -> Column:
+    """Number of characters of the line."""
+    return F.when(_is_ascii(v), F.octet_length(v)).otherwise(F.length(v))
+
+
+def _piece(v: Column, pos: int, length: int) -> Column:
+    """Characters ``pos`` to ``pos + length - 1`` of the line (1-based)."""
+    by_byte = F.substring(v.cast("binary"), pos, length).cast("string")
+    return F.when(_is_ascii(v), by_byte).otherwise(F.substring(v, pos, length))
+
+
 def line_length(value: str | Column = "value") -> Column:
     """Number of characters in the line."""
-    return F.length(_col(value))
+    return _chars(_col(value))
 
 
 def station_id(value: str | Column = "value") -> Column:
     """USAF and WBAN codes joined by a hyphen; null under 15 characters."""
     v = _col(value)
-    return F.when(
-        F.length(v) >= 15,
-        F.concat(F.substring(v, 5, 6), F.lit("-"), F.substring(v, 11, 5)),
-    )
+    return F.when(_chars(v) >= 15, F.concat(_piece(v, 5, 6), F.lit("-"), _piece(v, 11, 5)))
 
 
 def year_text(value: str | Column = "value") -> Column:
     """The four year characters as stored; null under 19 characters."""
     v = _col(value)
-    return F.when(F.length(v) >= 19, F.substring(v, 16, 4))
+    return F.when(_chars(v) >= 19, _piece(v, 16, 4))
 
 
 def year(value: str | Column = "value") -> Column:
@@ -87,7 +105,7 @@ def year_as_text(year_column: str | Column = "year") -> Column:
 def temperature_field(value: str | Column = "value") -> Column:
     """Characters 88-92, the raw temperature; null when the line is shorter."""
     v = _col(value)
-    return F.when(F.length(v) >= TEMPERATURE_END, F.substring(v, 88, 5))
+    return F.when(_chars(v) >= TEMPERATURE_END, _piece(v, 88, 5))
 
 
 def temp_tenths(value: str | Column = "value") -> Column:
@@ -124,7 +142,7 @@ def temp_text(value: str | Column = "value") -> Column:
 def quality(value: str | Column = "value") -> Column:
     """Character 93, the temperature quality code; null when absent."""
     v = _col(value)
-    return F.when(F.length(v) >= 93, F.substring(v, 93, 1))
+    return F.when(_chars(v) >= 93, _piece(v, 93, 1))
 
 
 def observed_at(value: str | Column = "value") -> Column:
@@ -134,13 +152,13 @@ def observed_at(value: str | Column = "value") -> Column:
     calendar date with hour 0-23 and minute 0-59; nothing rolls over.
     """
     v = _col(value)
-    field = F.substring(v, 16, 12)
+    field = _piece(v, 16, 12)
 
     def part(pos: int, length: int) -> Column:
         return F.substring(field, pos, length).cast("int")
 
     return F.when(
-        (F.length(v) >= 27) & field.rlike(_TWELVE_DIGITS),
+        (_chars(v) >= 27) & field.rlike(_TWELVE_DIGITS),
         F.try_make_timestamp_ntz(
             part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), F.lit(0)
         ),
@@ -156,16 +174,17 @@ def status(value: str | Column = "value") -> Column:
     the quality code is absent or not accepted. Otherwise ``valid``.
     """
     v = _col(value)
-    sign = F.substring(v, 88, 1)
-    digits = F.substring(v, 89, 4)
+    field = _piece(v, 88, 5)
+    sign = F.substring(field, 1, 1)
+    digits = F.substring(field, 2, 4)
     code = quality(v)
     return (
-        F.when(F.length(v) < TEMPERATURE_END, F.lit(SHORT))
+        F.when(_chars(v) < TEMPERATURE_END, F.lit(SHORT))
         .when(
             ~sign.isin("+", "-") | ~digits.rlike(_FOUR_DIGITS) | year(v).isNull(),
             F.lit(MALFORMED),
         )
-        .when(F.substring(v, 88, 5) == MISSING_SENTINEL, F.lit(MISSING))
+        .when(field == MISSING_SENTINEL, F.lit(MISSING))
         .when(
             code.isNull() | ~code.isin(*ACCEPTED_QUALITY_CODES), F.lit(BAD_QUALITY)
         )
