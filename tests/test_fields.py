@@ -131,3 +131,8 @@ def test_parse_plan_has_no_python_and_stays_narrow(spark):
     plan = ingest.parse_observations(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "Exchange" not in plan
+
+
+def test_year_zero_is_no_date(spark):
+    row = parse_one(spark, make_line(when="000001010600"))
+    assert row.year == 0 and row.observed_at is None

@@ -149,7 +149,8 @@ def observed_at(value: str | Column = "value") -> Column:
     """Observation time as a zone-free timestamp.
 
     Null unless characters 16-27 are twelve ASCII digits that name a real
-    calendar date with hour 0-23 and minute 0-59; nothing rolls over.
+    calendar date with hour 0-23 and minute 0-59; nothing rolls over. Year
+    0000 is not a calendar year (the era count starts at 1).
     """
     v = _col(value)
     field = _piece(v, 16, 12)
@@ -158,7 +159,7 @@ def observed_at(value: str | Column = "value") -> Column:
         return F.substring(field, pos, length).cast("int")
 
     return F.when(
-        (_chars(v) >= 27) & field.rlike(_TWELVE_DIGITS),
+        (_chars(v) >= 27) & field.rlike(_TWELVE_DIGITS) & ~field.startswith("0000"),
         F.try_make_timestamp_ntz(
             part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), F.lit(0)
         ),

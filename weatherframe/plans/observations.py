@@ -33,6 +33,7 @@ PARSED_LINES_SQL = """parsed AS (
          THEN TRY_CAST(substring(value, 88, 5) AS INTEGER) / 10.0::DOUBLE END AS temperature,
     CASE WHEN length(value) >= 93 THEN substring(value, 93, 1) END AS quality,
     CASE WHEN length(value) >= 27 AND regexp_full_match(substring(value, 16, 12), '[0-9]{12}')
+              AND substring(value, 16, 4) <> '0000'
          THEN try_strptime(substring(value, 16, 12), '%Y%m%d%H%M') END AS observed_at,
     CASE WHEN length(value) < 92 THEN 'short'
          WHEN substring(value, 88, 1) NOT IN ('+', '-')
