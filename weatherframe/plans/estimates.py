@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
 from weatherframe.operators import estimates, joins
+from weatherframe.plans.observations import PARSED_LINES_SQL
 from weatherframe.plans.statistics import valid_observations
 
 # A reading is flagged when it lies this many standard deviations from its
@@ -49,6 +50,26 @@ def clipped_mean_by_station_year(spark: SparkSession, tables_dir: str) -> DataFr
     return estimates.clipped_means(valid_observations(spark, tables_dir), ["station_id", "year"], 3.0)
 
 
+STATION_MONTH_NORMALS_SQL = f"""WITH {PARSED_LINES_SQL}
+SELECT station_id, month(observed_at)::INTEGER AS month, count(*) AS readings,
+       avg(temp_tenths) / 10 AS mean_temperature, stddev_pop(temp_tenths) / 10 AS spread
+FROM parsed WHERE status = 'valid' AND observed_at IS NOT NULL
+GROUP BY station_id, month(observed_at)"""
+
+
+def station_month_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and calendar month, over all years: valid readings, mean
+    temperature and its population standard deviation (the anomaly model)."""
+    model = estimates.station_month_model(valid_observations(spark, tables_dir))
+    return model.select(
+        "station_id",
+        "month",
+        F.col("model_n").alias("readings"),
+        (F.col("model_mean") / 10).alias("mean_temperature"),
+        (F.col("model_std") / 10).alias("spread"),
+    )
+
+
 def flag_anomalies(
     observations: DataFrame,
     sigmas: float = ANOMALY_SIGMAS,
