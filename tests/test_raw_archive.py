@@ -114,3 +114,15 @@ def test_published_yearly_means_from_their_sums(spark):
     means = {r.year: r.mean_temperature for r in summaries.merge_summaries(parts).collect()}
     for year, _, _, mean in published:
         assert abs(means[year] - mean) < 1e-9
+
+
+def test_command_line_runs_a_job(spark, archive, scratch):
+    from weatherframe.__main__ import main
+
+    assert main(["yearly-mean", archive, f"{scratch}/cli", "--descending"]) == 0
+    assert [line[:4] for line in read_parts(f"{scratch}/cli")] == ["2018", "1950", "1949", "1902", "1901"]
+    schema_file = f"{scratch}/weather.avsc"
+    with open(schema_file, "w") as handle:
+        handle.write(avro.WEATHER_RECORD_SCHEMA)
+    assert main(["distinct-readings", archive, f"{scratch}/cli-records", "--schema", schema_file, "--policy", "strict"]) == 0
+    assert avro.read_avro(spark, f"{scratch}/cli-records").count() == 17
