@@ -12,7 +12,6 @@ stored tables (DuckDB dialect); the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weatherframe import session
 from weatherframe.functions import fields

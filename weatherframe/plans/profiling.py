@@ -7,7 +7,6 @@ lines; the ``*_SQL`` constants state the same results in SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
 from weatherframe.operators import ingest, policies, profiling

@@ -8,7 +8,6 @@ lines, parses them, applies a validity policy and aggregates. The
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
 from weatherframe.operators import aggregates, ingest, policies
