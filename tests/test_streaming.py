@@ -62,6 +62,20 @@ def test_incremental_ingest_without_listing_sources(spark, scratch):
     assert result.count() == everything.distinct().count() == 8
 
 
+def test_restart_in_another_time_zone_adds_no_copies(spark, scratch):
+    first, second = waves()
+    landing = f"{scratch}/landing"
+    landed(spark, landing, 0, first)
+    jobs.incremental_ingest(spark, f"{landing}/*", f"{scratch}/work", 1)
+    landed(spark, landing, 1, second)
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        result = jobs.incremental_ingest(spark, f"{landing}/*", f"{scratch}/work", 1).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert result == 8
+
+
 def test_yearly_mean_stream_equals_batch(spark, scratch):
     result, everything = run_twice(spark, scratch, jobs.yearly_mean)
     valid = policies.filter_valid(ingest.ingest_observations(everything), policies.STRICT)

@@ -16,7 +16,7 @@ to an update log (see :mod:`weatherframe.streaming.landing`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
@@ -58,12 +58,17 @@ def _update_log(aggregated: DataFrame, work_dir: str) -> None:
     landing.run_available(writer)
 
 
+def landing_date() -> Column:
+    """The UTC calendar date of ``file_modified``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("file_modified") / 86_400_000_000).cast("int"))
+
+
 def _append_new_lines(table_path: str, max_listed_sources: int = MAX_LISTED_SOURCES):
     """A ``foreachBatch`` writer that appends only lines the table lacks.
 
     Copies inside the micro-batch are removed first. Lines already stored
     are found by an anti-join with the stored keys, read only where they can
-    be: the table is partitioned by landing date (the date of
+    be: the table is partitioned by landing date (the UTC date of
     ``file_modified``) and sorted by source inside its files, so the lookup
     reads just the partitions of the batch's dates and, when the batch
     names at most ``max_listed_sources`` sources, just the row groups of
@@ -76,10 +81,10 @@ def _append_new_lines(table_path: str, max_listed_sources: int = MAX_LISTED_SOUR
         # Copies of a line are identical rows, so a hash distinct removes them.
         lines = batch.select("source", "byte_offset", "value", "file_modified").distinct()
         typed = ingest.ingest_observations(lines).select(
-            *INGESTED_COLUMNS, F.to_date("file_modified").alias("landed_date")
+            *INGESTED_COLUMNS, landing_date().alias("landed_date")
         )
         if bucketed.path_exists(spark, table_path):
-            landed = batch.select(F.to_date("file_modified").alias("d")).distinct()
+            landed = batch.select(landing_date().alias("d")).distinct()
             dates = [r.d for r in landed.collect()]
             stored = spark.read.parquet(table_path).where(F.col("landed_date").isin(dates))
             sources = batch.select("source").distinct().limit(max_listed_sources + 1).collect()
