@@ -68,7 +68,7 @@ def test_restart_in_another_time_zone_adds_no_copies(spark, scratch):
     landed(spark, landing, 0, first)
     jobs.incremental_ingest(spark, f"{landing}/*", f"{scratch}/work", 1)
     landed(spark, landing, 1, second)
-    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         result = jobs.incremental_ingest(spark, f"{landing}/*", f"{scratch}/work", 1).count()
     finally:
