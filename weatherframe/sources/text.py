@@ -15,8 +15,10 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every text file under ``path`` with the file it came from.
 
     Lines are split on ``\\n`` only, so a carriage return before it stays in
-    ``value``. Returns ``source`` (the file path), ``value`` and
-    ``file_modified`` (the file's modification time).
+    ``value``. The line reader drops a byte order mark at the very start of
+    a file (lines of a stored line table keep theirs). Returns ``source``
+    (the file path), ``value`` and ``file_modified`` (the file's
+    modification time).
     """
     return spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("source"),
