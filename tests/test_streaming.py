@@ -107,3 +107,14 @@ def test_distinct_readings_stream(spark, scratch):
         ("000001-99999", 26.0): (dt.datetime(2024, 3, 1), 1),
         ("000003-99999", 25.0): (dt.datetime(2024, 3, 1), 1),
     }
+
+
+def test_finished_versions_leave_the_state(spark, scratch):
+    def job(spark, landing, work, per_trigger):
+        return jobs.file_status_counts(spark, landing, work, per_trigger, finished_after="1 day")
+
+    result, _ = run_twice(spark, scratch, job)
+    lines = {(r.source, r.file_modified): r.lines for r in result.collect()}
+    # File a landed again a month after it was finished: the late copy is not counted.
+    assert lines[("a", dt.datetime(2024, 1, 1))] == 3
+    assert lines[("c", dt.datetime(2024, 3, 1))] == 2

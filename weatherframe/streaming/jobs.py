@@ -170,7 +170,11 @@ def hottest_by_year(
 
 
 def file_status_counts(
-    spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+    finished_after: str | None = None,
 ) -> DataFrame:
     """Log each landed file version's line and status counts when processed.
 
@@ -178,8 +182,17 @@ def file_status_counts(
     whose lines all land in one file is logged once; if its lines arrive
     over several micro-batches, each logs the running totals and the latest
     one is current.
+
+    By default every version stays in the stream state, so counts are exact
+    whatever the arrival order. With ``finished_after`` (a delay such as
+    ``"2 days"``) a version older than the newest landing by more than the
+    delay is finished: its state is released, and lines of it that still
+    arrive are not counted. Use it when files land in ``file_modified``
+    order, to keep the state bounded.
     """
     stream = landing.landed_lines(spark, landing_dir, max_files_per_trigger)
+    if finished_after:
+        stream = stream.withWatermark("file_modified", finished_after)
     statuses = stream.select("source", "file_modified", fields.status().alias("status"))
     counts = statuses.groupBy("source", "file_modified").agg(
         F.count(F.lit(1)).alias("lines"),
