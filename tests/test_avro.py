@@ -100,3 +100,24 @@ def test_negative_zero_and_sentinel_in_earlier_exports(spark):
     rows = sorted((r.temperature, r.copies) for r in exports.dedupe_records(records).collect())
     assert rows == [(0.0, 2), (1.5, 1)]
     assert str(exports.dedupe_records(records).where("temperature = 0").first().temperature) == "0.0"
+
+
+def test_written_exports_feed_the_merges(spark, scratch):
+    records = spark.createDataFrame(
+        [("011990-99999", 2.2, "1950"), ("011990-99999", 999.9, "1950")],
+        "stationId string, temperature double, year string",
+    )
+    avro.write_weather_records(records, f"{scratch}/records")
+    stored = avro.read_exports(spark, f"{scratch}/records")
+    assert set(stored.columns) == {"stationId", "temperature", "year", "export_path"}
+    assert [(r.stationId, round(r.temperature, 1)) for r in exports.dedupe_records(stored).collect()] == [
+        ("011990-99999", 2.2)
+    ]
+    peaks = spark.createDataFrame(
+        [("1950", 2.2, "b"), ("1950", 2.2, "a"), ("1951", 999.9, "c")],
+        "year string, temperature double, station_id string",
+    )
+    avro.write_peak_pairs(exports.as_peak_pairs(peaks), f"{scratch}/peaks")
+    stored_peaks = avro.read_exports(spark, f"{scratch}/peaks")
+    merged = exports.yearly_peaks(exports.peak_candidates(stored_peaks)).collect()
+    assert [(r.year, r.station_id) for r in merged] == [("1950", "a")]

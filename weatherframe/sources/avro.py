@@ -146,3 +146,13 @@ def write_peak_pairs(pairs: DataFrame, path: str, key_avsc: str = PEAK_KEY_SCHEM
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
     """Rows of Avro container files."""
     return spark.read.format(AVRO_FORMAT).load(path)
+
+
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of earlier Avro exports under ``path`` with the file each came from.
+
+    Weather-record exports give ``stationId``, ``temperature``, ``year``;
+    peak exports give ``key`` and ``value``; both gain ``export_path``, the
+    layout the merge jobs take.
+    """
+    return read_avro(spark, path).withColumn("export_path", F.col("_metadata.file_path"))
