@@ -21,23 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe import session
+from weatherframe.sources.paths import path_exists
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything has been written at ``path``."""
-    hpath, fs = _hadoop_path(spark, path)
-    return fs.exists(hpath)
-
-
 def bucket_of(columns: Sequence[str], buckets: int) -> Column:
     """The bucket a row belongs to: a hash of ``columns`` modulo ``buckets``."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
 from weatherframe.operators import ingest, policies
-from weatherframe.sources import bucketed
+from weatherframe.sources import paths
 from weatherframe.streaming import landing
 
 # Columns identifying one line of one file version.
@@ -49,13 +49,18 @@ def _valid(stream: DataFrame) -> DataFrame:
     return policies.filter_valid(ingest.ingest_observations(stream), policies.STRICT)
 
 
-def _update_log(aggregated: DataFrame, work_dir: str) -> None:
+def _update_log(aggregated: DataFrame, work_dir: str, keys: list[str]) -> DataFrame:
+    """Run the aggregation over everything landed, log and compact its updates,
+    and return the current rows."""
+    spark = aggregated.sparkSession
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(landing.batch_writer(f"{work_dir}/log"))
     )
     landing.run_available(writer)
+    landing.compact(spark, work_dir, keys)
+    return landing.read_current(spark, work_dir, keys)
 
 
 def landing_date() -> Column:
@@ -83,7 +88,7 @@ def _append_new_lines(table_path: str, max_listed_sources: int = MAX_LISTED_SOUR
         typed = ingest.ingest_observations(lines).select(
             *INGESTED_COLUMNS, landing_date().alias("landed_date")
         )
-        if bucketed.path_exists(spark, table_path):
+        if paths.path_exists(spark, table_path):
             landed = batch.select(landing_date().alias("d")).distinct()
             dates = [r.d for r in landed.collect()]
             stored = spark.read.parquet(table_path).where(F.col("landed_date").isin(dates))
@@ -137,8 +142,7 @@ def yearly_mean(
     sums = _valid(stream).groupBy("year").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("temp_tenths").cast("bigint")).alias("sum_tenths")
     )
-    _update_log(sums, work_dir)
-    current = landing.current_rows(landing.read_log(spark, f"{work_dir}/log"), ["year"])
+    current = _update_log(sums, work_dir, ["year"])
     return current.select(
         "year", "n", "sum_tenths", (F.col("sum_tenths") / (F.col("n") * 10)).alias("mean_temperature")
     )
@@ -159,8 +163,7 @@ def hottest_by_year(
         F.min(F.struct((-F.col("temp_tenths")).alias("rank"), F.col("station_id").alias("station_id"))).alias("by_station"),
         F.min(F.struct((-F.col("temp_tenths")).alias("rank"), F.col("file_modified").alias("landed"))).alias("by_time"),
     )
-    _update_log(peaks, work_dir)
-    current = landing.current_rows(landing.read_log(spark, f"{work_dir}/log"), ["year"])
+    current = _update_log(peaks, work_dir, ["year"])
     return current.select(
         "year",
         fields.tenths_to_degrees(-F.col("by_station.rank")).alias("max_temperature"),
@@ -201,10 +204,7 @@ def file_status_counts(
             for s in (fields.VALID, fields.MISSING, fields.BAD_QUALITY, fields.MALFORMED, fields.SHORT)
         ],
     )
-    _update_log(counts, work_dir)
-    return landing.current_rows(
-        landing.read_log(spark, f"{work_dir}/log"), ["source", "file_modified"]
-    )
+    return _update_log(counts, work_dir, ["source", "file_modified"])
 
 
 def distinct_readings(
@@ -219,10 +219,7 @@ def distinct_readings(
     readings = _valid(stream).groupBy("station_id", "year", "temp_tenths").agg(
         F.min("file_modified").alias("first_seen"), F.count(F.lit(1)).alias("copies")
     )
-    _update_log(readings, work_dir)
-    current = landing.current_rows(
-        landing.read_log(spark, f"{work_dir}/log"), ["station_id", "year", "temp_tenths"]
-    )
+    current = _update_log(readings, work_dir, ["station_id", "year", "temp_tenths"])
     return current.select(
         "station_id",
         "year",

@@ -10,6 +10,11 @@ micro-batch writes the rows it changed into its own ``batch_id=N`` folder,
 overwriting that folder if the batch is re-run after a failure. The log is
 therefore exactly-once per batch, and the current table is, per key, the
 row of the latest batch.
+
+After a run the current rows are compacted into ``current/upto=N`` (N the
+last batch they include). Readers take the newest complete compaction and
+only the log batches after it, so reading the current table never scans
+the whole history.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherframe.sources import paths
 from weatherframe.sources.tables import LINES_SCHEMA
 
 
@@ -56,6 +62,28 @@ def current_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
+def read_current(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The current table of an update log: newest compaction plus later batches."""
+    log = read_log(spark, f"{work_dir}/log")
+    done = paths.partition_values(spark, f"{work_dir}/current", "upto", complete=True)
+    if done:
+        base = spark.read.parquet(f"{work_dir}/current/upto={done[-1]}")
+        base = base.withColumn("batch_id", F.lit(done[-1]).cast(log.schema["batch_id"].dataType))
+        log = base.unionByName(log.where(F.col("batch_id") > done[-1]))
+    return current_rows(log, keys)
+
+
+def compact(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> None:
+    """Save the current rows as a compaction if the log has newer batches."""
+    done = paths.partition_values(spark, f"{work_dir}/current", "upto", complete=True)
+    batches = paths.partition_values(spark, f"{work_dir}/log", "batch_id")
+    if not batches or (done and done[-1] >= batches[-1]):
+        return
+    last = batches[-1]
+    target = f"{work_dir}/current/upto={last}"
+    read_current(spark, work_dir, keys).write.mode("overwrite").parquet(target)
+
+
 def run_available(stream_writer) -> None:
     """Process everything that has landed, then stop.
 
