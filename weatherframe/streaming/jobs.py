@@ -5,8 +5,8 @@ its progress and state in ``<work_dir>/checkpoint`` and its results under
 ``<work_dir>``. Calling a job again with the same ``work_dir`` processes
 only files that landed since, so stopping and restarting any number of
 times gives the same final table as one uninterrupted run. Each call runs
-until everything landed so far is processed (an ``availableNow`` trigger);
-the same writers also run continuously with a processing-time trigger.
+until everything landed so far is processed (an ``availableNow`` trigger),
+so a scheduler can start it as often as files land.
 
 Results whose rows change as data arrives (means, peaks, counts) are
 Structured Streaming aggregations in update mode; their state lives in the
