@@ -79,3 +79,14 @@ def test_unequal_batches_are_weighted_by_count(spark):
     a = spark.createDataFrame([("a", 1950, 10, 1)], schema)
     b = spark.createDataFrame([("b", 1950, 110, 3)], schema)
     assert summaries.merge_summaries(a, b).first().mean_temperature == 3.0
+
+
+def test_quarantine_split_puts_every_line_in_one_table(spark, scratch, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/observation_lines.parquet")
+    typed_path, quarantine_path = observations.quarantine_archive(lines, f"{scratch}/split")
+    typed = observations.read_typed_observations(spark, typed_path)
+    quarantined = observations.read_quarantine(spark, quarantine_path)
+    assert typed.count() + quarantined.count() == lines.count()
+    assert {r.status for r in quarantined.select("status").distinct().collect()} == {"short", "malformed"}
+    assert typed.where("status IN ('short', 'malformed')").count() == 0
+    assert quarantined.where("value IS NULL").count() == 0

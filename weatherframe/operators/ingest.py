@@ -75,6 +75,23 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_for_quarantine(lines: DataFrame) -> DataFrame:
+    """Every line once, marked for the table it belongs to.
+
+    ``destination`` is ``observations`` for readable lines (valid, missing,
+    bad quality) and ``quarantine`` for short and malformed ones. The raw
+    line is kept only for quarantined rows (null otherwise, which Parquet
+    stores almost for free), so one pass can write both tables.
+    """
+    parsed = parse_observations(lines, keep=("source", "byte_offset", "file_modified", "value"))
+    unreadable = F.col("status").isin(*UNREADABLE_STATUSES)
+    return parsed.select(
+        *OBSERVATION_COLUMNS,
+        F.when(unreadable, F.col("value")).alias("value"),
+        F.when(unreadable, F.lit("quarantine")).otherwise(F.lit("observations")).alias("destination"),
+    )
+
+
 def readable_observations(lines: DataFrame) -> DataFrame:
     """The typed rows of every line that is not short or malformed."""
     return ingest_observations(lines).where(

@@ -12,6 +12,7 @@ stored tables (DuckDB dialect); the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weatherframe import session
 from weatherframe.functions import fields
@@ -112,21 +113,37 @@ QUARANTINE_BAD_LINES_SQL = _with_parsed(
 )
 
 
-def quarantine_archive(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Split the archive: readable lines to the typed table, the rest to quarantine.
+def quarantine_archive(lines: DataFrame, root_path: str) -> tuple[str, str]:
+    """Split the archive in one pass: readable lines to the typed observation
+    table, short and malformed lines to a quarantine with raw line and reason.
 
-    Both outputs are derived from the same input, each line's status puts
-    it in exactly one of them.
+    Both tables are folders of one dataset written by a single scan and
+    parse (``destination=observations`` and ``destination=quarantine``
+    under ``root_path``); every input line lands in exactly one of them.
+    Returns the two table paths.
     """
-    ingest.readable_observations(lines).write.mode("overwrite").parquet(table_path)
-    ingest.quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
+    ingest.split_for_quarantine(lines).write.mode("overwrite").partitionBy("destination").parquet(
+        root_path
+    )
+    return f"{root_path}/destination=observations", f"{root_path}/destination=quarantine"
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined lines: file columns, the raw line and the reason."""
+    return spark.read.parquet(path).select(
+        "source", "byte_offset", "file_modified", "value", F.col("status")
+    )
+
+
+def read_typed_observations(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a typed observation table written by the quarantine split."""
+    return spark.read.parquet(path).select(*ingest.OBSERVATION_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the quarantine split and return the quarantined lines."""
-    root = session.fresh_path(spark, "quarantine")
-    quarantine_archive(_lines(spark, tables_dir), f"{root}/observations", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    _, quarantined = quarantine_archive(_lines(spark, tables_dir), session.fresh_path(spark, "quarantine"))
+    return read_quarantine(spark, quarantined)
 
 
 DERIVE_STATION_ID_SQL = _with_parsed("SELECT source, byte_offset, station_id FROM parsed")
