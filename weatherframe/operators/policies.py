@@ -34,9 +34,10 @@ def policy_condition(policy: str = STRICT) -> Column:
     if policy == UNFILTERED:
         return F.col("year").isNotNull() & F.col("temp_tenths").isNotNull()
     if policy == QUALITY:
-        return (F.col("status") == fields.VALID) | (
-            (F.col("status") == fields.MISSING)
-            & F.col("quality").isin(*fields.ACCEPTED_QUALITY_CODES)
+        # Valid lines always carry an accepted code, so this is "valid, or
+        # missing with an accepted code", referring to the status only once.
+        return F.col("status").isin(fields.VALID, fields.MISSING) & F.col("quality").isin(
+            *fields.ACCEPTED_QUALITY_CODES
         )
     if policy == STRICT:
         return F.col("status") == fields.VALID

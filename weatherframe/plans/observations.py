@@ -226,9 +226,17 @@ FILTER_VALID_QUALITY_SQL = _with_parsed(
 
 
 def filter_valid_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings as the exporting jobs kept them: sentinel with accepted code stays."""
-    return policies.filter_valid(_observations(spark, tables_dir), policies.QUALITY).select(
-        "source", "byte_offset", "station_id", "year", "temp_tenths", "quality", "status"
+    """Readings as the exporting jobs kept them: sentinel with accepted code stays.
+
+    A kept row is either valid or the sentinel, so its status is read off the
+    temperature instead of being evaluated a second time after the filter.
+    """
+    kept = policies.filter_valid(_observations(spark, tables_dir), policies.QUALITY)
+    status = F.when(F.col("temp_tenths") == fields.MISSING_TENTHS, F.lit(fields.MISSING)).otherwise(
+        F.lit(fields.VALID)
+    )
+    return kept.select(
+        "source", "byte_offset", "station_id", "year", "temp_tenths", "quality", status.alias("status")
     )
 
 
