@@ -160,12 +160,24 @@ def mean_by_station_month(observations: DataFrame) -> DataFrame:
 
 
 def station_year_coverage(observations: DataFrame) -> DataFrame:
-    """Readings, distinct observation days and first/last time per station-year."""
-    return observations.groupBy("station_id", "year").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.countDistinct(F.to_date("observed_at")).alias("days"),
-        F.min("observed_at").alias("first_observed"),
-        F.max("observed_at").alias("last_observed"),
+    """Readings, distinct observation days and first/last time per station-year.
+
+    Counted per (station, year, day) first and then per station-year: two
+    hash aggregates, each with a map-side partial step. Rows without an
+    observation time form a day-less group that adds readings but no day.
+    """
+    per_day = observations.groupBy(
+        "station_id", "year", F.to_date("observed_at").alias("_day")
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("observed_at").alias("_first"),
+        F.max("observed_at").alias("_last"),
+    )
+    return per_day.groupBy("station_id", "year").agg(
+        F.sum("_n").alias("readings"),
+        F.count("_day").alias("days"),
+        F.min("_first").alias("first_observed"),
+        F.max("_last").alias("last_observed"),
     )
 
 
