@@ -57,10 +57,15 @@ def merge_into(
     if path_exists(spark, table_path):
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
         stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-        incoming = stored.unionByName(incoming)
-    merged = session.materialize(resolve(incoming), "merged_buckets")
+        merged = session.materialize(resolve(stored.unionByName(incoming)), "merged_buckets")
+    else:
+        # Nothing stored yet: the write reads no part of the table it creates.
+        merged = resolve(incoming)
+    # Few files per bucket; adaptive execution still splits a bucket that
+    # holds a very large source.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(table_path)
