@@ -56,3 +56,25 @@ def test_station_report_lines_never_collect_readings(spark, tables):
     plan = plan_text(report_ops.station_report_lines(readings))
     assert "collect_list" not in plan
     assert "rangepartitioning" in plan.lower()
+
+
+def _all_jobs():
+    from test_queries_match_sql import JOBS
+
+    from weatherframe.plans import estimates
+
+    without_sql = [
+        estimates.approx_distinct_readings_by_year,
+        estimates.approx_station_count_by_year,
+        estimates.approx_temperature_quantiles_by_year,
+        estimates.clipped_mean_by_station_year,
+        estimates.flag_anomalous_readings,
+    ]
+    return [(name, job) for name, job, _ in JOBS] + [(f"estimates.{j.__name__}", j) for j in without_sql]
+
+
+@pytest.mark.parametrize("name,job", _all_jobs(), ids=[n for n, _ in _all_jobs()])
+def test_no_job_runs_python_on_executors(spark, tables, name, job):
+    plan = plan_text(job(spark, tables))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
+        assert node not in plan, f"{name} runs {node}"
