@@ -2,7 +2,7 @@
 path out.
 
 The input is a file or folder of fixed-width text files, one observation
-per line. These are the classic archive jobs:
+per line. The jobs:
 
 * :func:`yearly_mean_text` - mean temperature per year as ``year<TAB>mean``
   lines, ascending or descending;
@@ -13,9 +13,10 @@ per line. These are the classic archive jobs:
 * :func:`yearly_peaks_avro` - the hottest reading per year (or per year
   and input file) as Avro key/value pairs.
 
-Each takes the validity policy as a parameter; the defaults are those of
-the original jobs: reports count every readable reading (``unfiltered``)
-and exports keep accepted quality codes with the sentinel (``quality``).
+Each takes the validity policy as a parameter. By default reports count
+every readable reading (``unfiltered``) and exports keep lines with an
+accepted quality code, the sentinel included (``quality``), as the
+archive's established report and export files do.
 Outputs are overwritten at the given path only.
 """
 
