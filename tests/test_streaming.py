@@ -118,3 +118,15 @@ def test_finished_versions_leave_the_state(spark, scratch):
     # File a landed again a month after it was finished: the late copy is not counted.
     assert lines[("a", dt.datetime(2024, 1, 1))] == 3
     assert lines[("c", dt.datetime(2024, 3, 1))] == 2
+
+
+def test_compacted_logs_give_the_same_current_rows(spark, scratch, monkeypatch):
+    from weatherframe.streaming import landing as stream_landing
+
+    monkeypatch.setattr(stream_landing, "COMPACT_EVERY", 1)
+    result, everything = run_twice(spark, scratch, jobs.yearly_mean)
+    assert stream_landing.paths.partition_values(spark, f"{scratch}/work/current", "upto", complete=True)
+    valid = policies.filter_valid(ingest.ingest_observations(everything), policies.STRICT)
+    expected = aggregates.mean_by(valid, "year")
+    got = as_multiset(result.select("year", "n", "mean_temperature").collect())
+    assert got == as_multiset(expected.select("year", "n", "mean_temperature").collect())

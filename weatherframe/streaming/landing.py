@@ -11,8 +11,9 @@ overwriting that folder if the batch is re-run after a failure. The log is
 therefore exactly-once per batch, and the current table is, per key, the
 row of the latest batch.
 
-After a run the current rows are compacted into ``current/upto=N`` (N the
-last batch they include). Readers take the newest complete compaction and
+Once ``COMPACT_EVERY`` batches have been logged since the last compaction,
+the current rows are compacted into ``current/upto=N`` (N the last batch
+they include). Readers take the newest complete compaction and
 only the log batches after it, so reading the current table never scans
 the whole history.
 """
@@ -27,6 +28,9 @@ from pyspark.sql import functions as F
 from weatherframe.sources import paths
 from weatherframe.sources.tables import LINES_SCHEMA
 
+# Log batches collected before the current rows are compacted.
+COMPACT_EVERY = 10
+
 
 def landed_lines(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
@@ -73,11 +77,17 @@ def read_current(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> Dat
     return current_rows(log, keys)
 
 
-def compact(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> None:
-    """Save the current rows as a compaction if the log has newer batches."""
+def compact(
+    spark: SparkSession, work_dir: str, keys: Sequence[str], every: int | None = None
+) -> None:
+    """Save the current rows as a compaction once ``every`` batches (default
+    ``COMPACT_EVERY``) have been logged since the last one, so readers never
+    combine more than that many."""
+    every = COMPACT_EVERY if every is None else every
     done = paths.partition_values(spark, f"{work_dir}/current", "upto", complete=True)
     batches = paths.partition_values(spark, f"{work_dir}/log", "batch_id")
-    if not batches or (done and done[-1] >= batches[-1]):
+    newer = [b for b in batches if not done or b > done[-1]]
+    if len(newer) < every:
         return
     last = batches[-1]
     target = f"{work_dir}/current/upto={last}"
