@@ -8,6 +8,7 @@ At every slot, each source then is less than one block away from its target.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -60,14 +61,14 @@ def interleave(docs: DataFrame, weights: dict[str | None, float], size: Column)
     in which it begins. Within a source, a hash of ``doc_id`` decides the order. A null source is a
     source of its own; one without a weight gets one slot of a cycle. ``size`` may be null.
     """
-    spark = docs.sparkSession
     named = {row.source for row in docs.select("source").distinct().collect()} if not weights else set()
     shares = cycle_shares(weights or dict.fromkeys(named, 1.0))
     turns, seen = [], dict.fromkeys(shares, 0)
     for slot, name in enumerate(cycle_order(shares)):
-        turns.append((name, seen[name], slot, shares[name]))
+        turns.append({"name": name, "turn": seen[name], "turn_slot": slot, "share": shares[name]})
         seen[name] += 1
-    cycle = spark.createDataFrame(turns, "name string, turn long, turn_slot long, share long")
+    rows = F.from_json(F.lit(json.dumps(turns)), "array<struct<name: string, turn: long, turn_slot: long, share: long>>")
+    cycle = docs.sparkSession.range(1).select(F.inline(rows))
     slots = len(turns)
 
     groups = max(1, docs.count() // GROUP_ROWS)
