@@ -22,11 +22,10 @@ from weatherframe.sources.tables import read_table
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 DIRECTIONS = 64  # at most 255
-# A vector is compared when it lies in this share of the windows; windows widen until this share
-# of a block is compared. On unit vectors without clusters this finds over nine tenths.
+# A vector is compared when it lies in this share of the windows; windows widen until so many of
+# a block are compared. On unit vectors without clusters this finds over nine tenths.
 COLLISIONS = 0.62
-COMPARED = 0.08
-LEAST_COMPARED = 400
+COMPARED = 1000
 WIDER = 1.06
 
 
@@ -81,7 +80,7 @@ class Index:
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` best vectors found, without the query's own."""
         scaled = np.append(query * (self.length / math.sqrt((query**2).sum())), 0)
-        found = self.near(self.directions @ scaled, k + 1 + max(LEAST_COMPARED, int(COMPARED * len(self.ids))))
+        found = self.near(self.directions @ scaled, k + 1 + COMPARED)
         found = found[self.ids[found] != query_id]
         scores = (self.vectors[found] * query).sum(axis=1)
         best = np.lexsort((self.ids[found], -scores))[:k]
