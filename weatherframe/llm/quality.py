@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherframe.llm.text_arrays import Texts, chunks, marked, span_hashes, utf8, words
+from weatherframe.llm.text_arrays import Texts, chunks, marked, mix, span_hashes, utf8, words
 from weatherframe.session import materialize
 from weatherframe.sources.tables import read_table
 
 # Labelled documents that the model is fitted on at most.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 6_000
 # Words whose presence the model weighs: those that tell the two kinds apart best.
-TELLING_WORDS = 600
+TELLING_WORDS = 400
 # Rows per site at the least that shrinkage adds from the level above, and at the most.
 PRIOR_ROWS = (5.0, 1000.0)
 
@@ -72,14 +72,15 @@ class Model:
 
 def fit(texts: Texts, good: np.ndarray, penalty: float = 1.0) -> Model:
     """A penalised logistic regression, by Newton steps. Labels of one kind only give log-odds of 0."""
-    parts = [(at, text_features(part)) for at, part in chunks(texts)]
-    style = np.concatenate([p[0] for _, p in parts])
-    pairs = np.unique(
-        np.concatenate([np.stack([p[1], (p[2] + at).astype(np.uint64)], axis=1) for at, p in parts]), axis=0
-    )
-    found, word = np.unique(pairs[:, 0], return_inverse=True)
+    styles, hashes, text_of = [], [], []
+    for at, part in chunks(texts):
+        style, found, owner = text_features(part)
+        _, first = np.unique(mix(found + mix(owner.astype(np.uint64))), return_index=True)
+        styles.append(style), hashes.append(found[first]), text_of.append(owner[first] + at)
+    style, hashes, text_of = np.concatenate(styles), np.concatenate(hashes), np.concatenate(text_of)
+    found, word = np.unique(hashes, return_inverse=True)
     has = np.bincount(word, minlength=len(found)) + 1.0
-    has_good = np.bincount(word, weights=good[pairs[:, 1].astype(np.int64)], minlength=len(found))
+    has_good = np.bincount(word, weights=good[text_of], minlength=len(found))
     rate = good.mean()
     telling = np.abs(has_good - rate * has) / np.sqrt(has * max(rate * (1 - rate), 1e-9))
     telling[has < 6] = 0
@@ -87,7 +88,7 @@ def fit(texts: Texts, good: np.ndarray, penalty: float = 1.0) -> Model:
     best = best if len(best) else np.zeros(1, np.uint64)
     model = Model(style.mean(axis=0), style.std(axis=0) + 1e-6, best, np.zeros(1 + style.shape[1] + len(best)))
     if 0 < rate < 1:
-        matrix = model.rows(style, pairs[:, 0], pairs[:, 1].astype(np.int64))
+        matrix = model.rows(style, hashes, text_of)
         ridge = np.full(matrix.shape[1], penalty)
         ridge[0] = 1e-6
         for _ in range(12):
