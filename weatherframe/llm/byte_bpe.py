@@ -24,13 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherframe.llm.batches import bound_batches
 from weatherframe.sources.tables import read_table
 
 # Characters scanned at once, in rows of WIDTH that advance side by side.
 CHUNK_CHARS = 1 << 19
 WIDTH = 512
 # Pieces a task remembers; it starts afresh when they are full.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 
 # Symbols: kinds of characters as the cuts depend on them. An apostrophe that may begin a
 # contraction of one or two letters is a symbol of its own, and the last white space before
@@ -186,6 +187,7 @@ def encoded_pieces(texts: list[str], cache: PieceCache) -> Iterator[tuple[np.nda
 
 def load_ranks(spark: SparkSession, path: str) -> Broadcast:
     """A rank file's content for every task; its size is that of the vocabulary."""
+    bound_batches(spark)
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 

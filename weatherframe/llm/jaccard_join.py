@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherframe.llm.batches import bound_batches
 from weatherframe.llm.components import connected_components
 from weatherframe.llm.text_arrays import Texts, chunks, ngram_hashes, span_hashes, utf8, words
 from weatherframe.session import materialize
@@ -75,7 +76,7 @@ def prefix_size(size: int, percent: int) -> int:
 
 
 def common_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """Shingles that occur in an unusual share of the documents, by counts within batches.
+    """Shingles that occur in many documents, by counts within batches where they recur.
 
     Only the order of the index lists follows from it, never the result.
     """
@@ -85,7 +86,7 @@ def common_shingles(texts: DataFrame, size: int) -> DataFrame:
             sets = [s for s in shingle_sets(utf8(batch.column(0)), size) if len(s)]
             if sets:
                 found, times = np.unique(np.concatenate(sets), return_counts=True)
-                often = times >= max(3, COMMON_SHARE * len(sets))
+                often = times >= 2
                 yield pa.record_batch(
                     [pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"]
                 )
@@ -284,6 +285,7 @@ def near_duplicate_groups(
     null text has an empty set and stays alone; a shorter text than a shingle is one shingle.
     Other columns are ignored, and an empty table gives an empty result. Ids must be unique.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     counts = materialize(common_shingles(docs.select("text"), shingle_words), "common-shingles")
     least = max(3, int(COMMON_SHARE * docs.count()))

@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherframe.llm.batches import bound_batches
 from weatherframe.llm.text_arrays import Texts, chunks, marked, mix, span_hashes, utf8, words
 from weatherframe.session import materialize
 from weatherframe.sources.tables import read_table
 
 # Labelled documents that the model is fitted on at most.
-TRAINING_DOCUMENTS = 6_000
+TRAINING_DOCUMENTS = 9_000
 # Words whose presence the model weighs: those that tell the two kinds apart best.
 TELLING_WORDS = 400
 # Rows per site at the least that shrinkage adds from the level above, and at the most.
@@ -116,6 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
 
 def evidence(text: Column, model: Model, spark: SparkSession) -> Column:
     """Log-odds of a text being good by the model alone; far below 0 without any word."""
+    bound_batches(spark)
     known = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

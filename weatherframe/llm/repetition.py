@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherframe.llm.batches import bound_batches
 from weatherframe.llm.text_arrays import Spans, Texts, chunks, lines, marked, mix, ngram_hashes, span_hashes, utf8, words
 from weatherframe.sources.tables import read_table
 
@@ -108,6 +109,7 @@ def repetition(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 ids = batch.column(0).slice(at, len(part))
                 yield pa.record_batch([ids, *(pa.array(found[c]) for c in columns)], ["doc_id", *columns])
 
+    bound_batches(docs.sparkSession)
     pair = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return pair.mapInArrow(measured, f"doc_id long, {COUNTS}, {SHARES}")
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherframe.llm.batches import bound_batches
 from weatherframe.session import fresh_path, materialize
 from weatherframe.sources.tables import read_table
 
@@ -129,6 +130,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
+    bound_batches(spark)
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
 
 
