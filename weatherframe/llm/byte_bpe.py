@@ -31,7 +31,7 @@ from weatherframe.sources.tables import read_table
 CHUNK_CHARS = 1 << 19
 WIDTH = 512
 # Pieces a task remembers; it starts afresh when they are full.
-CACHED_PIECES = 250_000
+CACHED_PIECES = 120_000
 
 # Symbols: kinds of characters as the cuts depend on them. An apostrophe that may begin a
 # contraction of one or two letters is a symbol of its own, and the last white space before

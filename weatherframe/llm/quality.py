@@ -155,7 +155,8 @@ def site_records(scored: DataFrame, levels: Sequence[str]) -> DataFrame:
             *keys, ((F.col("good") + weight * F.col("rate")) / (F.col("n") + weight)).alias("rate")
         )
         known = known.drop("rate").join(shrunk, keys)
-    return known.select(F.col(levels[-1]).alias("site"), (_logit(F.col("rate")) - _logit(F.col("overall"))).alias("shift"))
+    shift = _logit(F.col("rate")) - _logit(F.col("overall"))
+    return materialize(known.select(F.col(levels[-1]).alias("site"), shift.alias("shift")), "site-shifts")
 
 
 def classify(docs: DataFrame, model: Model, levels: Sequence[str] = ("source", "lang")) -> DataFrame:
