@@ -121,3 +121,12 @@ def test_written_exports_feed_the_merges(spark, scratch):
     stored_peaks = avro.read_exports(spark, f"{scratch}/peaks")
     merged = exports.yearly_peaks(exports.peak_candidates(stored_peaks)).collect()
     assert [(r.year, r.station_id) for r in merged] == [("1950", "a")]
+
+
+def test_ignored_fields_leave_the_grouping(spark):
+    schema = json.loads(avro.WEATHER_RECORD_SCHEMA)
+    next(field for field in schema["fields"] if field["name"] == "year")["order"] = "ignore"
+    rows = [("a", 1.0, "1951"), ("a", 1.0, "1950"), ("b", 1.0, "1950")]
+    df = spark.createDataFrame(rows, "stationId string, temperature float, year string")
+    found = {(r.stationId, r.temperature, r.year) for r in avro.one_per_key(df, schema).collect()}
+    assert found == {("a", 1.0, "1950"), ("b", 1.0, "1950")}

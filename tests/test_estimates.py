@@ -96,6 +96,12 @@ def test_clipped_means_match_brute_force(spark):
         assert got[key].rounds == rounds
 
 
+def test_values_on_the_clipping_limit_stay(spark):
+    df = spark.createDataFrame([("s", 1950, -300)] * 9 + [("s", 1950, -298)], "station_id string, year int, temp_tenths int")
+    row = estimates.clipped_means(df, ["station_id", "year"]).first()
+    assert (row.kept, row.rounds) == (10, 0)
+
+
 def test_anomaly_flags_catch_an_implausible_reading(spark):
     import datetime as dt
 

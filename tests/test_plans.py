@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
-from weatherframe.plans import exports, profiling, statistics
+from conftest import make_line
+
+from weatherframe.plans import exports, observations, profiling, statistics
 
 
 def plan_text(df) -> str:
@@ -78,3 +83,13 @@ def test_no_job_runs_python_on_executors(spark, tables, name, job):
     plan = plan_text(job(spark, tables))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan, f"{name} runs {node}"
+
+
+def test_upsert_starts_after_an_interrupted_first_write(spark, scratch):
+    os.makedirs(f"{scratch}/table/_temporary/0")
+    lines = spark.createDataFrame(
+        [("f", 0, make_line(), dt.datetime(2024, 1, 1))],
+        "source string, byte_offset bigint, value string, file_modified timestamp",
+    )
+    for _ in range(2):
+        assert observations.upsert_lines(lines, f"{scratch}/table").count() == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from conftest import as_multiset, make_line
 from weatherframe.operators import aggregates, ingest, policies, profiling
@@ -54,14 +55,6 @@ def test_incremental_ingest_keeps_each_line_version_once(spark, scratch):
     assert again.count() == result.count() == 8
 
 
-def test_incremental_ingest_without_listing_sources(spark, scratch):
-    def job(spark, landing, work, per_trigger):
-        return jobs.incremental_ingest(spark, landing, work, per_trigger, max_listed_sources=0)
-
-    result, everything = run_twice(spark, scratch, job)
-    assert result.count() == everything.distinct().count() == 8
-
-
 def test_restart_in_another_time_zone_adds_no_copies(spark, scratch):
     first, second = waves()
     landing = f"{scratch}/landing"
@@ -109,15 +102,10 @@ def test_distinct_readings_stream(spark, scratch):
     }
 
 
-def test_finished_versions_leave_the_state(spark, scratch):
-    def job(spark, landing, work, per_trigger):
-        return jobs.file_status_counts(spark, landing, work, per_trigger, finished_after="1 day")
-
-    result, _ = run_twice(spark, scratch, job)
-    lines = {(r.source, r.file_modified): r.lines for r in result.collect()}
-    # File a landed again a month after it was finished: the late copy is not counted.
-    assert lines[("a", dt.datetime(2024, 1, 1))] == 3
-    assert lines[("c", dt.datetime(2024, 3, 1))] == 2
+def test_ingest_starts_after_an_interrupted_first_write(spark, scratch):
+    os.makedirs(f"{scratch}/work/table/_temporary/0")
+    result, everything = run_twice(spark, scratch, jobs.incremental_ingest)
+    assert result.count() == everything.select("source", "byte_offset", "file_modified").distinct().count()
 
 
 def test_compacted_logs_give_the_same_current_rows(spark, scratch, monkeypatch):

@@ -8,21 +8,20 @@ from weatherframe.sources import text
 
 
 def test_lines_keep_carriage_returns_and_empty_lines(spark, scratch):
-    # The line reader drops a byte order mark that starts a file, as text
-    # readers of this kind do; the stored line table keeps it.
     folder = f"{scratch}/landing"
     os.makedirs(folder)
     with open(f"{folder}/a.txt", "wb") as handle:
         handle.write(b"first\r\n\r\nthird\n")
     with open(f"{folder}/b.txt", "wb") as handle:
-        handle.write("﻿bom line\nlast without newline".encode("utf-8"))
+        handle.write("﻿bom line\n\ufeffmarked\nlast without newline".encode("utf-8"))
     rows = text.scan_text_files(spark, folder).collect()
     got = sorted((os.path.basename(r.source), r.value) for r in rows)
     assert got == [
-        ("a.txt", "\r"),
-        ("a.txt", "first\r"),
+        ("a.txt", ""),
+        ("a.txt", "first"),
         ("a.txt", "third"),
         ("b.txt", "bom line"),
         ("b.txt", "last without newline"),
+        ("b.txt", "marked"),
     ]
     assert all(r.file_modified is not None for r in rows)

@@ -15,27 +15,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherframe import session
 from weatherframe.functions import fields
 
-# Relative standard deviation of the distinct-count sketches.
-SKETCH_RSD = 0.01
-
-# Groups whose sketch estimate is below this are recounted exactly. At the
-# sketch's accuracy an exact count under 100 is always estimated far below it.
-EXACT_BELOW = 1000
+# Base-2 logarithm of the entries a theta sketch keeps per group: exact up to so many distinct
+# values, within about 1% beyond.
+SKETCH_SIZE = 14
 
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
-# Years are four digits, so a table keyed by year has at most this many rows.
-MAX_YEARS = 10000
-
-
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -46,36 +39,16 @@ def approx_distinct_by(
     items: Sequence[str],
     name: str,
     count_rows: str | None = None,
-    exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """Estimated number of distinct ``items`` per group, exact for small groups.
 
-    The sketch pass gives an estimate for every group. Groups estimated
-    under ``exact_below`` are recounted exactly: their keys (bounded, since
-    a year key has at most ``MAX_YEARS`` values) are broadcast to filter the
-    rows right after the scan, and an exact distinct count runs on the
-    filtered rows only.
+    One pass: every group keeps a sketch of bounded size, and partial sketches merge.
     """
-    k = _keys(keys)
-    item = F.struct(*items) if len(items) > 1 else F.col(items[0])
-    aggs = [F.approx_count_distinct(item, SKETCH_RSD).alias("_estimate")]
+    sketch = F.theta_sketch_agg(F.xxhash64(*items), SKETCH_SIZE)
+    counts = [F.theta_sketch_estimate(sketch).cast("bigint").alias(name)]
     if count_rows:
-        aggs.append(F.count(F.lit(1)).alias(count_rows))
-    # One sketch row per group: materialized once, then used twice.
-    sketched = session.materialize(rows.groupBy(*k).agg(*aggs), "sketches")
-    small = sketched.where(F.col("_estimate") < exact_below).select(*k)
-    if k == ["year"]:
-        small = F.broadcast(small)  # at most MAX_YEARS rows
-    exact = (
-        rows.join(small, k, "left_semi")
-        .groupBy(*k)
-        .agg(F.countDistinct(*items).alias("_exact"))
-    )
-    merged = sketched.join(exact, k, "left")
-    out = [*k, F.coalesce("_exact", "_estimate").cast("bigint").alias(name)]
-    if count_rows:
-        out.append(count_rows)
-    return merged.select(*out)
+        counts.append(F.count(F.lit(1)).alias(count_rows))
+    return rows.groupBy(*_keys(keys)).agg(*counts)
 
 
 def quartiles_by(observations: DataFrame, keys: str | Sequence[str] = "year") -> DataFrame:
@@ -99,9 +72,12 @@ def _state(**fields_: Column) -> Column:
     return F.struct(*[fields_[name].alias(name) for name in _CLIP_STATE])
 
 
-# Fields of the clipping fold's state. ``phase`` cycles 0 (count and mean
-# of the kept values), 1 (their spread), 2 (drop values beyond the limit).
-_CLIP_STATE = ("phase", "lo", "hi", "n", "mean", "std", "rounds", "done")
+# Fields of the clipping fold's state: the range of kept values, their count and sum, the passes
+# that dropped something, and whether one dropped nothing.
+_CLIP_STATE = ("lo", "hi", "n", "total", "rounds", "done")
+
+# Holds the products below exactly: a temperature has four digits.
+_EXACT = "decimal(19,0)"
 
 
 def clipped_means(observations: DataFrame, keys: Sequence[str], sigmas: float = 3.0) -> DataFrame:
@@ -120,7 +96,7 @@ def clipped_means(observations: DataFrame, keys: Sequence[str], sigmas: float =
     histogram = tenths_histogram(observations, k).select(
         *k,
         F.struct(
-            F.col("temp_tenths").cast("double").alias("t"), F.col("count").cast("double").alias("c")
+            F.col("temp_tenths").cast("bigint").alias("t"), F.col("count").cast("bigint").alias("c")
         ).alias("entry"),
     )
     grouped = histogram.groupBy(*k).agg(F.collect_list("entry").alias("h"))
@@ -133,58 +109,54 @@ def clipped_means(observations: DataFrame, keys: Sequence[str], sigmas: float =
         return _state(**{name: changes.get(name, st[name]) for name in _CLIP_STATE})
 
     def step(st: Column, _: Column) -> Column:
-        totals = F.aggregate(
+        zero = F.lit(0).cast("bigint")
+        sums = F.aggregate(
             kept(st),
-            F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("s")),
+            F.struct(zero.alias("n"), zero.alias("s"), zero.alias("q")),
             lambda acc, x: F.struct(
-                (acc["n"] + x["c"]).alias("n"), (acc["s"] + x["t"] * x["c"]).alias("s")
+                (acc["n"] + x["c"]).alias("n"),
+                (acc["s"] + x["t"] * x["c"]).alias("s"),
+                (acc["q"] + x["t"] * x["t"] * x["c"]).alias("q"),
             ),
         )
-        moments = same(st, phase=F.lit(1), n=totals["n"], mean=totals["s"] / totals["n"])
-        spread = F.aggregate(
-            kept(st), F.lit(0.0), lambda acc, x: acc + (x["t"] - st["mean"]) ** 2 * x["c"]
-        )
-        deviation = same(st, phase=F.lit(2), std=F.sqrt(spread / st["n"]))
-        survivors = F.filter(
-            kept(st), lambda x: F.abs(x["t"] - st["mean"]) <= F.lit(sigmas) * st["std"]
-        )
-        values = F.transform(survivors, lambda x: x["t"])
-        dropped = F.size(survivors) < F.size(kept(st))
-        clipped = F.when(
-            dropped,
-            same(
-                st,
-                phase=F.lit(0),
+
+        def clip(m: Column) -> Column:
+            # |t - mean| <= sigmas * deviation, times n and squared: whole numbers only.
+            n, s, q = (m[name].cast(_EXACT) for name in ("n", "s", "q"))
+            limit = (n * q - s * s) * F.lit(Decimal(str(sigmas)) ** 2)
+
+            def within(x: Column) -> Column:
+                off = (m["n"] * x["t"] - m["s"]).cast(_EXACT)
+                return off * off <= limit
+
+            values = F.transform(F.filter(kept(st), within), lambda x: x["t"])
+            dropped = F.size(values) < F.size(kept(st))
+            return _state(
                 lo=F.array_min(values),
                 hi=F.array_max(values),
-                rounds=st["rounds"] + 1,
-            ),
-        ).otherwise(same(st, done=F.lit(True)))
-        return (
-            F.when(st["done"], st)
-            .when(st["phase"] == 0, moments)
-            .when(st["phase"] == 1, deviation)
-            .otherwise(clipped)
-        )
+                n=m["n"],
+                total=m["s"],
+                rounds=st["rounds"] + dropped.cast("int"),
+                done=~dropped,
+            )
+
+        # A one-element array names the sums, so they are computed once a pass.
+        return F.when(st["done"], st).otherwise(F.transform(F.array(sums), clip)[0])
 
     start = _state(
-        phase=F.lit(0),
-        lo=F.lit(float("-inf")),
-        hi=F.lit(float("inf")),
-        n=F.lit(0.0),
-        mean=F.lit(0.0),
-        std=F.lit(0.0),
+        lo=F.array_min(F.transform(h, lambda x: x["t"])),
+        hi=F.array_max(F.transform(h, lambda x: x["t"])),
+        n=F.lit(0).cast("bigint"),
+        total=F.lit(0).cast("bigint"),
         rounds=F.lit(0),
         done=F.lit(False),
     )
-    # Each pass takes three steps and drops at least one distinct value, so
-    # 3 * (entries + 1) steps always reach the end; finished steps cost nothing.
-    passes = F.sequence(F.lit(0), F.size(h) * 3 + 3)
-    final = F.aggregate(passes, start, step)
+    # Each pass but the last drops at least one distinct value; finished passes cost nothing.
+    final = F.aggregate(F.sequence(F.lit(0), F.size(h)), start, step)
     return grouped.select(
         *k,
-        (final["mean"] / 10).alias("clipped_mean"),
-        final["n"].cast("bigint").alias("kept"),
+        (final["total"] / final["n"] / 10).alias("clipped_mean"),
+        final["n"].alias("kept"),
         final["rounds"].alias("rounds"),
     )
 

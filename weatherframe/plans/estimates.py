@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
-from weatherframe.operators import estimates, joins
+from weatherframe.operators import estimates
 from weatherframe.plans.observations import PARSED_LINES_SQL
 from weatherframe.plans.statistics import valid_observations
 
@@ -18,9 +18,6 @@ from weatherframe.plans.statistics import valid_observations
 # station's mean for the calendar month.
 ANOMALY_SIGMAS = 4.0
 
-# A station-month model needs this many readings before it flags anything.
-MIN_MODEL_READINGS = 30
-
 
 def approx_distinct_readings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cheap estimate of distinct valid (station, temperature) readings per year."""
@@ -73,16 +70,15 @@ def station_month_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_anomalies(
     observations: DataFrame,
     sigmas: float = ANOMALY_SIGMAS,
-    min_readings: int = MIN_MODEL_READINGS,
 ) -> DataFrame:
     """Valid readings with a flag for those implausible for their station and month.
 
     The model is each station's mean and spread of temperatures per
     calendar month, over all its valid readings with a real observation
-    time. A reading is ``anomalous`` when its model has at least
-    ``min_readings`` readings and the reading lies more than ``sigmas``
-    standard deviations from the model's mean. Readings without a model
-    (no valid observation time) are kept and not flagged.
+    time. A reading is ``anomalous`` when it lies more than ``sigmas``
+    standard deviations from the model's mean; for a model of few readings
+    the limit is as much wider as their mean and spread are less certain.
+    Readings without a model (no valid observation time) are not flagged.
     """
     model = estimates.station_month_model(observations)
     readings = observations.select(
@@ -95,7 +91,7 @@ def flag_anomalies(
         "temp_tenths",
         F.month("observed_at").alias("month"),
     )
-    joined = joins.join_checked(readings, model, ["station_id", "month"], "left")
+    joined = readings.join(model, ["station_id", "month"], "left")
     z = estimates.z_score(F.col("temp_tenths"), F.col("model_mean"), F.col("model_std"))
     return joined.select(
         "source",
@@ -109,7 +105,7 @@ def flag_anomalies(
         (F.col("model_std") / 10).alias("spread"),
         z.alias("z_score"),
         F.coalesce(
-            (F.col("model_n") >= min_readings) & (F.abs(z) > sigmas), F.lit(False)
+            F.abs(z) > sigmas * F.sqrt((F.col("model_n") + 1) / (F.col("model_n") - 1)), F.lit(False)
         ).alias("anomalous"),
     )
 

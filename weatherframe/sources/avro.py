@@ -98,6 +98,19 @@ def order_by_schema(df: DataFrame, avsc: str | dict, prefix: str = "") -> DataFr
     return df.orderBy(*schema_sort_order(avsc, prefix))
 
 
+def one_per_key(df: DataFrame, avsc: str | dict) -> DataFrame:
+    """One row for each value of the fields that the schema doesn't ignore.
+
+    Ignored fields take their smallest value, each for itself. Without any, nothing changes.
+    """
+    names = [field["name"] for field in _fields(avsc)]
+    ignored = [field["name"] for field in _fields(avsc) if field.get("order") == "ignore"]
+    if not ignored:
+        return df
+    keys = [name for name in names if name not in ignored]
+    return df.groupBy(*keys).agg(*[F.min(name).alias(name) for name in ignored]).select(*names)
+
+
 def key_value_schema(key_avsc: str | dict, value_type: str = "string") -> str:
     """Schema of Avro key/value pair records wrapping a key record schema."""
     key = json.loads(key_avsc) if isinstance(key_avsc, str) else key_avsc
@@ -131,7 +144,7 @@ def write_avro(df: DataFrame, path: str, avsc: str, mode: str = "overwrite") ->
 
 def write_weather_records(records: DataFrame, path: str, avsc: str = WEATHER_RECORD_SCHEMA) -> None:
     """Export weather records: conformed to the schema, sorted by its order."""
-    conformed = records.select(*conform_to_schema(records, avsc))
+    conformed = one_per_key(records.select(*conform_to_schema(records, avsc)), avsc)
     write_avro(order_by_schema(conformed, avsc), path, avsc)
 
 

@@ -56,7 +56,8 @@ def merge_into(
     incoming = new_rows.withColumn(BUCKET, bucket_of(bucket_columns, buckets))
     if path_exists(spark, table_path):
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
+        # With its schema given, a table whose first write was interrupted reads as empty.
+        stored = spark.read.schema(incoming.schema).parquet(table_path).where(F.col(BUCKET).isin(touched))
         merged = session.materialize(resolve(stored.unionByName(incoming)), "merged_buckets")
     else:
         # Nothing stored yet: the write reads no part of the table it creates.

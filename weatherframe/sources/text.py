@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every text file under ``path`` with the file it came from.
 
-    Lines are split on ``\\n`` only, so a carriage return before it stays in
-    ``value``. The line reader drops a byte order mark at the very start of
-    a file (lines of a stored line table keep theirs). Returns ``source``
-    (the file path), ``value`` and ``file_modified`` (the file's
-    modification time).
+    A line ends at a line feed, a carriage return or both. A byte order mark
+    at its start is not part of it, so positions count from the character
+    after (lines of a stored line table keep theirs). Returns ``source`` (the
+    file path), ``value`` and ``file_modified`` (the file's modification time).
     """
-    return spark.read.option("lineSep", "\n").text(path).select(
+    return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source"),
-        F.col("value"),
+        F.regexp_replace("value", "^\uFEFF", "").alias("value"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )
 

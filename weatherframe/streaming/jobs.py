@@ -22,15 +22,12 @@ from pyspark.sql import functions as F
 from weatherframe.functions import fields
 from weatherframe.operators import ingest, policies
 from weatherframe.sources import paths
+from weatherframe.sources.tables import LINES_SCHEMA
 from weatherframe.streaming import landing
 
 # Columns identifying one line of one file version.
 LINE_KEY = ("source", "byte_offset", "file_modified")
 
-# A micro-batch naming at most this many sources looks up stored lines of
-# those sources only; beyond it, of its landing dates only.
-MAX_LISTED_SOURCES = 10000
-
 INGESTED_COLUMNS = (
     "source",
     "byte_offset",
@@ -68,17 +65,15 @@ def landing_date() -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros("file_modified") / 86_400_000_000).cast("int"))
 
 
-def _append_new_lines(table_path: str, max_listed_sources: int = MAX_LISTED_SOURCES):
+def _append_new_lines(table_path: str):
     """A ``foreachBatch`` writer that appends only lines the table lacks.
 
     Copies inside the micro-batch are removed first. Lines already stored
     are found by an anti-join with the stored keys, read only where they can
     be: the table is partitioned by landing date (the UTC date of
-    ``file_modified``) and sorted by source inside its files, so the lookup
-    reads just the partitions of the batch's dates and, when the batch
-    names at most ``max_listed_sources`` sources, just the row groups of
-    those sources. A micro-batch re-run after a failure finds its own rows
-    and adds nothing.
+    ``file_modified``), so the lookup reads three columns of the partitions
+    of the batch's dates. A micro-batch re-run after a failure finds its own
+    rows and adds nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -91,10 +86,9 @@ def _append_new_lines(table_path: str, max_listed_sources: int = MAX_LISTED_SOUR
         if paths.path_exists(spark, table_path):
             landed = batch.select(landing_date().alias("d")).distinct()
             dates = [r.d for r in landed.collect()]
-            stored = spark.read.parquet(table_path).where(F.col("landed_date").isin(dates))
-            sources = batch.select("source").distinct().limit(max_listed_sources + 1).collect()
-            if len(sources) <= max_listed_sources:
-                stored = stored.where(F.col("source").isin([r.source for r in sources]))
+            # With its schema given, a table whose first write was interrupted reads as empty.
+            stored = spark.read.schema(typed.schema).parquet(table_path)
+            stored = stored.where(F.col("landed_date").isin(dates))
             typed = typed.join(stored.select(*LINE_KEY), list(LINE_KEY), "left_anti")
         # Group rows of one landing date into few tasks so each date gets few
         # files; adaptive execution still splits a date that is very large.
@@ -111,7 +105,6 @@ def incremental_ingest(
     landing_dir: str,
     work_dir: str,
     max_files_per_trigger: int | None = None,
-    max_listed_sources: int = MAX_LISTED_SOURCES,
 ) -> DataFrame:
     """Append the typed rows of newly landed files to ``<work_dir>/table``.
 
@@ -124,10 +117,11 @@ def incremental_ingest(
     """
     stream = landing.landed_lines(spark, landing_dir, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(
-        _append_new_lines(f"{work_dir}/table", max_listed_sources)
+        _append_new_lines(f"{work_dir}/table")
     )
     landing.run_available(writer)
-    return spark.read.parquet(f"{work_dir}/table").select(*INGESTED_COLUMNS)
+    typed = ingest.ingest_observations(spark.createDataFrame([], LINES_SCHEMA)).select(*INGESTED_COLUMNS)
+    return spark.read.schema(typed.schema).parquet(f"{work_dir}/table").select(*INGESTED_COLUMNS)
 
 
 def yearly_mean(
@@ -177,7 +171,6 @@ def file_status_counts(
     landing_dir: str,
     work_dir: str,
     max_files_per_trigger: int | None = None,
-    finished_after: str | None = None,
 ) -> DataFrame:
     """Log each landed file version's line and status counts when processed.
 
@@ -186,16 +179,10 @@ def file_status_counts(
     over several micro-batches, each logs the running totals and the latest
     one is current.
 
-    By default every version stays in the stream state, so counts are exact
-    whatever the arrival order. With ``finished_after`` (a delay such as
-    ``"2 days"``) a version older than the newest landing by more than the
-    delay is finished: its state is released, and lines of it that still
-    arrive are not counted. Use it when files land in ``file_modified``
-    order, to keep the state bounded.
+    Every version stays in the stream state, so counts are exact whatever
+    the arrival order.
     """
     stream = landing.landed_lines(spark, landing_dir, max_files_per_trigger)
-    if finished_after:
-        stream = stream.withWatermark("file_modified", finished_after)
     statuses = stream.select("source", "file_modified", fields.status().alias("status"))
     counts = statuses.groupBy("source", "file_modified").agg(
         F.count(F.lit(1)).alias("lines"),
