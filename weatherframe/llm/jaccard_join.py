@@ -36,6 +36,8 @@ from weatherframe.sources.tables import read_table
 
 # Sets of a circle that are compared at once: two blocks of this many.
 BLOCK_SETS = 200
+# Candidate documents (16 bytes each) that are sent to every task at most.
+BROADCAST_IDS = 1_000_000
 # A shingle is common from this share of the documents on; at most so many times the mean set
 # size are common, which bounds the list that every task gets.
 COMMON_SHARE = 1 / 2000
@@ -303,7 +305,10 @@ def near_duplicate_groups(
         _candidates(_blocks(circles, sets.select("set", "size", "bits"), "length(bits)"), percent), "candidates"
     )
     wanted = materialize(classes.join(alive.select("set"), "set", "left_semi"), "candidate-documents")
-    whole = _whole_sets(docs.join(wanted, "doc").select("set", "text"), shingle_words)
+    # Where the list of candidates is short, every task gets it and no text is shuffled.
+    short = wanted.count() <= BROADCAST_IDS
+    texts = docs.join(F.broadcast(wanted) if short else wanted, "doc").select("set", "text")
+    whole = _whole_sets(texts, shingle_words)
     links = _links(_blocks(alive, materialize(whole, "candidate-sets"), "length(shingles)"), percent)
 
     groups = connected_components(links)
