@@ -98,21 +98,27 @@ def common_shingles(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _index_sets(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: set key, set size, the shingles it is listed under and its parity bits."""
+    """Per document: set key, set size, the shingles it is listed under and its parity bits.
+
+    Of the equal sets of a partition only the first has the last two, so that copies aren't shuffled.
+    """
     known = docs.sparkSession.sparkContext.broadcast(common)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             keys, sizes, prefixes, bits = [], [], [], []
             for shingles in shingle_sets(utf8(batch.column(1)), size):
                 sizes.append(len(shingles))
-                if not len(shingles):
-                    keys.append(None), prefixes.append(None), bits.append(None)
+                key = set_key(shingles) if len(shingles) else None
+                keys.append(key)
+                if key is None or key in seen:
+                    prefixes.append(None), bits.append(None)
                     continue
+                seen.add(key)
                 at = np.searchsorted(known.value, shingles)
                 late = known.value[np.minimum(at, len(known.value) - 1)] == shingles
                 ordered = np.concatenate((shingles[~late], shingles[late]))
-                keys.append(set_key(shingles))
                 prefixes.append(ordered[: prefix_size(len(shingles), percent)].view(np.int64))
                 bits.append(parity_bits(shingles))
             yield pa.record_batch(
@@ -129,13 +135,13 @@ def _index_sets(docs: DataFrame, size: int, percent: int, common: np.ndarray) ->
     return docs.mapInArrow(index, "doc long, set long, size long, prefix array<long>, bits binary")
 
 
-def _circles(sets: DataFrame, percent: int) -> DataFrame:
-    """(circle, band, set): the sets that share a list with its smallest, by band of set size.
+def _circles(indexed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(circle, band, set, home): the sets that share a list with its smallest, by band of set size.
 
-    Sets of sizes that allow a link lie in the same band or in adjacent ones, and each set is in
-    its own and the next.
+    Sets of sizes that allow a link lie in the same band or in adjacent ones. Each set is in its
+    own band, its home, and a guest in the next.
     """
-    listed = sets.select("set", F.explode("prefix").alias("shingle"))
+    listed = indexed.select("set", F.explode("prefix").alias("shingle"))
     shared = (
         listed.groupBy("shingle")
         .agg(F.min("set").alias("circle"), F.max("set").alias("last"))
@@ -145,18 +151,21 @@ def _circles(sets: DataFrame, percent: int) -> DataFrame:
     members = listed.join(shared, "shingle").select("circle", "set").distinct()
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-9)
     return members.join(sets.select("set", "size"), "set").select(
-        "circle", "set", F.explode(F.array(band, band + 1)).alias("band")
-    )
+        "circle", "set", F.posexplode(F.array(band, band + 1)).alias("away", "band")
+    ).select("circle", "band", "set", (F.col("away") == 0).alias("home"))
 
 
 def _blocks(members: DataFrame, details: DataFrame, weight: str) -> DataFrame:
-    """Members of each circle and band in lists of bounded length, so that any two share a list."""
+    """Members of each circle and band in lists of bounded length, so that any two share a list.
+
+    Bands of guests alone are left out, as those met at home.
+    """
     circle = ["circle", "band"]
     members = members.join(details, "set")
     sizes = (
         members.groupBy(circle)
-        .agg(F.count("*").alias("n"), F.sum(F.expr(weight)).alias("bytes"))
-        .where("n > 1")
+        .agg(F.count("*").alias("n"), F.sum(F.expr(weight)).alias("bytes"), F.max("home").alias("inhabited"))
+        .where("n > 1 and inhabited")
         .select(*circle, F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("bytes") / (4 << 20))).alias("blocks"))
     )
     own = F.pmod(F.xxhash64("set"), F.col("blocks"))
@@ -165,8 +174,8 @@ def _blocks(members: DataFrame, details: DataFrame, weight: str) -> DataFrame:
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .groupBy(*circle, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .agg(F.collect_list(F.struct("set", *[c for c in details.columns if c != "set"])).alias("members"))
-        .where(F.size("members") > 1)
+        .agg(F.collect_list(F.struct("set", "home", *[c for c in details.columns if c != "set"])).alias("members"))
+        .where("size(members) > 1 and exists(members, m -> m.home)")
         .select(*circle, "members")
     )
 
@@ -177,8 +186,8 @@ def _differences_allowed(sizes: np.ndarray, other: int, percent: int) -> np.ndar
     return both - 2 * -(-percent * both // (100 + percent))
 
 
-def _possible(sizes: np.ndarray, bits: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets have a partner as far as sizes and parity bits tell."""
+def _possible(sizes: np.ndarray, home: np.ndarray, bits: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets have a partner as far as sizes and parity bits tell; two guests are none."""
     width = min(len(b) for b in bits)
     folded = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width), axis=0) for b in bits])
     folded = folded.view(np.uint64)
@@ -186,6 +195,7 @@ def _possible(sizes: np.ndarray, bits: list[np.ndarray], percent: int) -> np.nda
     for i in range(len(sizes) - 1):
         apart = np.bitwise_count(folded[i + 1 :] ^ folded[i]).sum(axis=1, dtype=np.int64)
         near = apart <= _differences_allowed(sizes[i + 1 :], sizes[i], percent)
+        near &= home[i + 1 :] | home[i]
         alive[i] |= near.any()
         alive[i + 1 :] |= near
     return alive
@@ -195,19 +205,18 @@ def _candidates(blocks: DataFrame, percent: int) -> DataFrame:
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds = batch.column("members").offsets.to_numpy() - batch.column("members").offsets[0].as_py()
-            keys, sizes, bits = batch.column("members").flatten().flatten()
-            sizes = sizes.to_numpy()
+            keys, home, sizes, bits = batch.column("members").flatten().flatten()
+            sizes, at_home = sizes.to_numpy(), home.to_numpy(zero_copy_only=False)
             bits = [np.frombuffer(b, np.uint8) for b in bits.to_pylist()]
             alive = np.zeros(len(sizes), bool)
             for low, high in zip(bounds, bounds[1:]):
-                alive[low:high] = _possible(sizes[low:high], bits[low:high], percent)
+                alive[low:high] = _possible(sizes[low:high], at_home[low:high], bits[low:high], percent)
             row = np.repeat(np.arange(len(batch)), np.diff(bounds))[alive]
-            yield pa.record_batch(
-                [batch.column("circle").take(row), batch.column("band").take(row), keys.filter(pa.array(alive))],
-                ["circle", "band", "set"],
-            )
+            places = [batch.column(name).take(row) for name in ("circle", "band")]
+            members = [column.filter(pa.array(alive)) for column in (keys, home)]
+            yield pa.record_batch([*places, *members], ["circle", "band", "set", "home"])
 
-    return blocks.mapInArrow(sift, "circle long, band long, set long").distinct()
+    return blocks.mapInArrow(sift, "circle long, band long, set long, home boolean").distinct()
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -257,7 +266,7 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             left, right = [], []
             for members in batch.column("members"):
-                keys, shingles = members.values.flatten()
+                keys, _, shingles = members.values.flatten()
                 sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in shingles]
                 for i, k in spanning_links(sets, percent):
                     left.append(keys[i].as_py()), right.append(keys[k].as_py())
@@ -295,16 +304,16 @@ def near_duplicate_groups(
     common = np.sort(np.append(common.view(np.uint64), np.uint64(0)))
 
     indexed = materialize(_index_sets(docs, shingle_words, percent, common), "shingle-index")
-    classes = materialize(
-        indexed.where("set is not null").groupBy("set").agg(F.min("doc").alias("doc")), "equal-sets"
-    )
-    sets = indexed.join(classes.select("doc"), "doc", "left_semi")
+    holder = F.min(F.when(F.col("bits").isNotNull(), F.col("doc")))
+    classes = indexed.where("set is not null").groupBy("set").agg(F.min("doc").alias("doc"), holder.alias("holder"))
+    classes = materialize(classes, "equal-sets")
+    sets = indexed.drop("prefix").join(classes.select(F.col("holder").alias("doc")), "doc", "left_semi")
 
-    circles = materialize(_circles(sets, percent), "circles")
+    circles = materialize(_circles(indexed, sets, percent), "circles")
     alive = materialize(
         _candidates(_blocks(circles, sets.select("set", "size", "bits"), "length(bits)"), percent), "candidates"
     )
-    wanted = materialize(classes.join(alive.select("set"), "set", "left_semi"), "candidate-documents")
+    wanted = materialize(classes.drop("holder").join(alive.select("set"), "set", "left_semi"), "candidate-documents")
     # Where the list of candidates is short, every task gets it and no text is shuffled.
     short = wanted.count() <= BROADCAST_IDS
     texts = docs.join(F.broadcast(wanted) if short else wanted, "doc").select("set", "text")
