@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
@@ -181,6 +181,34 @@ def station_year_coverage(observations: DataFrame) -> DataFrame:
     )
 
 
+def frost_spells(observations: DataFrame) -> DataFrame:
+    """Each station's unbroken runs of days with a temperature below zero.
+
+    Readings are reduced to one row per frost day first, so the window that
+    numbers a station's days is bounded by the calendar. Consecutive days
+    minus their numbers give the same date, which identifies the run.
+    Readings without an observation time belong to no day.
+    """
+    days = (
+        observations.where(F.col("observed_at").isNotNull())
+        .groupBy("station_id", F.to_date("observed_at").alias("_day"))
+        .agg(F.min("temp_tenths").alias("_low"))
+        .where(F.col("_low") < 0)
+    )
+    number = F.row_number().over(Window.partitionBy("station_id").orderBy("_day"))
+    runs = days.withColumn("_run", F.date_sub("_day", number))
+    return (
+        runs.groupBy("station_id", "_run")
+        .agg(
+            F.min("_day").alias("first_day"),
+            F.max("_day").alias("last_day"),
+            F.count(F.lit(1)).alias("days"),
+            (F.min("_low") / 10).alias("min_temperature"),
+        )
+        .drop("_run")
+    )
+
+
 def missing_rate_by_station(observations: DataFrame) -> DataFrame:
     """Share of each station's readable readings that carry the sentinel."""
     readable = observations.where(

@@ -72,6 +72,45 @@ def merge_records(*sources: DataFrame) -> DataFrame:
     return union.distinct()
 
 
+def compare_records(exported: DataFrame, archived: DataFrame) -> DataFrame:
+    """Distinct weather records of both tables, and whether each table has them.
+
+    Both sides are tagged and grouped together, which takes one shuffle with
+    a map-side step; the sentinel takes part like any other temperature.
+    """
+    def tagged(records: DataFrame, in_export: bool) -> DataFrame:
+        return records.select(
+            "stationId",
+            normalize_zero("temperature").alias("temperature"),
+            "year",
+            F.lit(in_export).alias("exported"),
+            F.lit(not in_export).alias("archived"),
+        )
+
+    both = tagged(exported, True).unionByName(tagged(archived, False))
+    return both.groupBy(*RECORD_COLUMNS).agg(F.max("exported").alias("exported"), F.max("archived").alias("archived"))
+
+
+def agreement_by_station_year(compared: DataFrame) -> DataFrame:
+    """Per station and year: exported, archived and shared readings of ``compare_records``."""
+    return compared.groupBy(F.col("stationId").alias("station_id"), "year").agg(
+        F.count_if("exported").alias("exported"),
+        F.count_if("archived").alias("archived"),
+        F.count_if(F.col("exported") & F.col("archived")).alias("matched"),
+    )
+
+
+def not_archived(exported: DataFrame, compared: DataFrame) -> DataFrame:
+    """The exported rows, as they are, whose reading the archive lacks."""
+    absent = compared.where(~F.col("archived")).select(
+        F.col("stationId").alias("_station"), F.col("temperature").alias("_t"), F.col("year").alias("_year")
+    )
+    same = (
+        (F.col("stationId") == F.col("_station")) & (F.col("year") == F.col("_year")) & (F.col("temperature") == F.col("_t"))
+    )
+    return exported.join(absent, same, "left_semi")
+
+
 def peak_candidates(peaks: DataFrame) -> DataFrame:
     """Usable rows of a peak export: both key fields present, not the sentinel.
 

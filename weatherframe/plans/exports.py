@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe import session
-from weatherframe.operators import aggregates, exports
+from weatherframe.operators import aggregates, exports, policies
 from weatherframe.plans.observations import PARSED_LINES_SQL
 from weatherframe.plans.statistics import valid_observations
 from weatherframe.sources import avro, tables
@@ -122,12 +122,48 @@ MERGE_YEARLY_PEAKS_SQL = (
 )
 
 
+def update_peak_export(candidates: DataFrame, path: str) -> DataFrame:
+    """Replace the peak export at ``path`` by its yearly peaks merged with new candidates.
+
+    The merged peaks are saved elsewhere first, as the export can't be read
+    while it is replaced.
+    """
+    stored = read_peak_pairs(candidates.sparkSession, path)
+    merged = session.materialize(exports.yearly_peaks(stored.unionByName(candidates)), "merged_peaks")
+    return export_peaks(merged, path)
+
+
 def merge_yearly_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly peaks of earlier exports updated with newly landed valid readings."""
-    old = exports.peak_candidates(tables.peak_exports(spark, tables_dir))
+    path = session.fresh_path(spark, "yearly_peaks")
+    export_peaks(exports.peak_candidates(tables.peak_exports(spark, tables_dir)), path)
     new = exports.valid_as_peak_candidates(valid_observations(spark, tables_dir))
-    peaks = exports.yearly_peaks(old.unionByName(new))
-    return export_peaks(peaks, session.fresh_path(spark, "merged_peaks"))
+    return update_peak_export(new, path)
+
+
+RECONCILE_RECORD_EXPORTS_SQL = _with_parsed(
+    "SELECT coalesce(e.station_id, a.station_id) AS station_id, coalesce(e.year, a.year) AS year,"
+    " count(e.t) AS exported, count(a.t) AS archived, count(e.t + a.t) AS matched"
+    " FROM (SELECT DISTINCT stationId AS station_id, year,"
+    "       CASE WHEN temperature = 0 THEN 0::FLOAT ELSE temperature END AS t FROM record_exports) e"
+    " FULL JOIN (SELECT DISTINCT station_id, year_text AS year, (temp_tenths / 10.0::DOUBLE)::FLOAT AS t"
+    "       FROM parsed WHERE status = 'valid'"
+    "       OR (status = 'missing' AND quality IN ('0', '1', '4', '5', '9'))) a"
+    " ON e.station_id = a.station_id AND e.year = a.year AND e.t = a.t GROUP BY 1, 2"
+)
+
+
+def reconcile_record_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year, how many readings earlier exports and the archive share.
+
+    Exported readings that the archive lacks are written, with the export
+    that holds them, to a table in the session's shared folder.
+    """
+    exported = tables.record_exports(spark, tables_dir)
+    archived = exports.valid_as_records(valid_observations(spark, tables_dir, policies.QUALITY))
+    compared = session.materialize(exports.compare_records(exported, archived), "compared_readings")
+    exports.not_archived(exported, compared).write.parquet(session.fresh_path(spark, "readings_not_archived"))
+    return exports.agreement_by_station_year(compared)
 
 
 YEARLY_PEAK_EXPORT_SQL = _with_parsed(

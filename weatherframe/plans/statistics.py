@@ -185,6 +185,22 @@ def station_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.station_year_coverage(valid_observations(spark, tables_dir))
 
 
+FROST_SPELLS_SQL = _with_parsed(
+    "SELECT station_id, min(day) AS first_day, max(day) AS last_day, count(*) AS days,"
+    " min(low) / 10.0::DOUBLE AS min_temperature FROM ("
+    " SELECT station_id, day, low,"
+    "  day - (row_number() OVER (PARTITION BY station_id ORDER BY day))::INTEGER AS run"
+    " FROM (SELECT station_id, observed_at::DATE AS day, min(temp_tenths) AS low FROM parsed"
+    "       WHERE status = 'valid' AND observed_at IS NOT NULL GROUP BY station_id, day)"
+    " WHERE low < 0) GROUP BY station_id, run"
+)
+
+
+def frost_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days on which a station's temperature fell below zero."""
+    return aggregates.frost_spells(valid_observations(spark, tables_dir))
+
+
 MISSING_RATE_BY_STATION_SQL = _with_parsed(
     "SELECT station_id, count(*) AS readable, count(*) FILTER (WHERE status = 'missing') AS missing,"
     " (count(*) FILTER (WHERE status = 'missing'))::DOUBLE / count(*) AS missing_share"
