@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherframe.llm.batches import bound_batches
@@ -98,83 +98,98 @@ def common_shingles(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _index_sets(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: set key, set size, the shingles it is listed under and its parity bits.
+    """Per document: set key, set size, the rare and common shingles it is listed under, parity bits.
 
-    Of the equal sets of a partition only the first has the last two, so that copies aren't shuffled.
+    Of the equal sets of a partition only the first has the last three, so that copies aren't shuffled.
     """
     known = docs.sparkSession.sparkContext.broadcast(common)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            keys, sizes, prefixes, bits = [], [], [], []
+            keys, sizes, rare, frequent, bits = [], [], [], [], []
             for shingles in shingle_sets(utf8(batch.column(1)), size):
                 sizes.append(len(shingles))
                 key = set_key(shingles) if len(shingles) else None
                 keys.append(key)
                 if key is None or key in seen:
-                    prefixes.append(None), bits.append(None)
+                    rare.append(None), frequent.append(None), bits.append(None)
                     continue
                 seen.add(key)
                 at = np.searchsorted(known.value, shingles)
                 late = known.value[np.minimum(at, len(known.value) - 1)] == shingles
-                ordered = np.concatenate((shingles[~late], shingles[late]))
-                prefixes.append(ordered[: prefix_size(len(shingles), percent)].view(np.int64))
+                wanted = prefix_size(len(shingles), percent)
+                rare.append(shingles[~late][:wanted].view(np.int64))
+                frequent.append(shingles[late][: wanted - len(rare[-1])].view(np.int64))
                 bits.append(parity_bits(shingles))
             yield pa.record_batch(
                 [
                     batch.column(0),
                     pa.array(keys, pa.int64()),
                     pa.array(sizes, pa.int64()),
-                    pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array(rare, pa.list_(pa.int64())),
+                    pa.array(frequent, pa.list_(pa.int64())),
                     pa.array(bits, pa.binary()),
                 ],
-                ["doc", "set", "size", "prefix", "bits"],
+                ["doc", "set", "size", "rare", "common", "bits"],
             )
 
-    return docs.mapInArrow(index, "doc long, set long, size long, prefix array<long>, bits binary")
+    return docs.mapInArrow(
+        index, "doc long, set long, size long, rare array<long>, common array<long>, bits binary"
+    )
 
 
 def _circles(indexed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(circle, band, set, home): the sets that share a list with its smallest, by band of set size.
+    """(circle, band, set, size, home): the sets that share a list with its smallest, by band of set size.
 
     Sets of sizes that allow a link lie in the same band or in adjacent ones. Each set is in its
     own band, its home, and a guest in the next.
+
+    Most rare shingles are in one set alone. Their lists are short, so they are shuffled once and
+    read in place. Lists of common shingles are reduced before the shuffle and joined.
     """
-    listed = indexed.select("set", F.explode("prefix").alias("shingle"))
-    shared = (
-        listed.groupBy("shingle")
-        .agg(F.min("set").alias("circle"), F.max("set").alias("last"))
-        .where("circle < last")
-        .drop("last")
-    )
-    members = listed.join(shared, "shingle").select("circle", "set").distinct()
+    rare = indexed.select("set", F.explode("rare").alias("shingle"))
+    same = Window.partitionBy("shingle")
+    rare = rare.select("set", F.min("set").over(same).alias("circle"), F.max("set").over(same).alias("last"))
+    common = indexed.select("set", F.explode("common").alias("shingle"))
+    ends = common.groupBy("shingle").agg(F.min("set").alias("circle"), F.max("set").alias("last"))
+    common = common.join(ends.where("circle < last"), "shingle").select("set", "circle", "last")
+    members = rare.where("circle < last").union(common).select("circle", "set").distinct()
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-9)
     return members.join(sets.select("set", "size"), "set").select(
-        "circle", "set", F.posexplode(F.array(band, band + 1)).alias("away", "band")
-    ).select("circle", "band", "set", (F.col("away") == 0).alias("home"))
+        "circle", "set", "size", F.posexplode(F.array(band, band + 1)).alias("away", "band")
+    ).select("circle", "band", "set", "size", (F.col("away") == 0).alias("home"))
 
 
-def _blocks(members: DataFrame, details: DataFrame, weight: str) -> DataFrame:
+def _blocks(members: DataFrame, contents: DataFrame, shingle_bytes: float) -> DataFrame:
     """Members of each circle and band in lists of bounded length, so that any two share a list.
 
-    Bands of guests alone are left out, as those met at home.
+    Bands of guests alone are left out, as those met at home. Blocks are laid out before the
+    members' ``contents`` (a binary column beside ``set``) come in.
     """
     circle = ["circle", "band"]
-    members = members.join(details, "set")
     sizes = (
         members.groupBy(circle)
-        .agg(F.count("*").alias("n"), F.sum(F.expr(weight)).alias("bytes"), F.max("home").alias("inhabited"))
+        .agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.max("home").alias("inhabited"))
         .where("n > 1 and inhabited")
-        .select(*circle, F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("bytes") / (4 << 20))).alias("blocks"))
+        .select(
+            *circle,
+            F.ceil(
+                F.greatest(F.col("n") / BLOCK_SETS, F.col("shingles") * shingle_bytes / (4 << 20))
+            ).alias("blocks"),
+        )
     )
     own = F.pmod(F.xxhash64("set"), F.col("blocks"))
-    return (
+    placed = (
         members.join(sizes, circle)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .groupBy(*circle, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .agg(F.collect_list(F.struct("set", "home", *[c for c in details.columns if c != "set"])).alias("members"))
+        .select(*circle, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "set", "size", "home")
+    )
+    return (
+        placed.join(contents, "set")
+        .groupBy(*circle, "a", "b")
+        .agg(F.collect_list(F.struct("set", "size", "home", *contents.drop("set").columns)).alias("members"))
         .where("size(members) > 1 and exists(members, m -> m.home)")
         .select(*circle, "members")
     )
@@ -205,18 +220,18 @@ def _candidates(blocks: DataFrame, percent: int) -> DataFrame:
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds = batch.column("members").offsets.to_numpy() - batch.column("members").offsets[0].as_py()
-            keys, home, sizes, bits = batch.column("members").flatten().flatten()
-            sizes, at_home = sizes.to_numpy(), home.to_numpy(zero_copy_only=False)
+            keys, sizes, home, bits = batch.column("members").flatten().flatten()
+            counts, at_home = sizes.to_numpy(), home.to_numpy(zero_copy_only=False)
             bits = [np.frombuffer(b, np.uint8) for b in bits.to_pylist()]
-            alive = np.zeros(len(sizes), bool)
+            alive = np.zeros(len(counts), bool)
             for low, high in zip(bounds, bounds[1:]):
-                alive[low:high] = _possible(sizes[low:high], at_home[low:high], bits[low:high], percent)
+                alive[low:high] = _possible(counts[low:high], at_home[low:high], bits[low:high], percent)
             row = np.repeat(np.arange(len(batch)), np.diff(bounds))[alive]
             places = [batch.column(name).take(row) for name in ("circle", "band")]
-            members = [column.filter(pa.array(alive)) for column in (keys, home)]
-            yield pa.record_batch([*places, *members], ["circle", "band", "set", "home"])
+            members = [column.filter(pa.array(alive)) for column in (keys, sizes, home)]
+            yield pa.record_batch([*places, *members], ["circle", "band", "set", "size", "home"])
 
-    return blocks.mapInArrow(sift, "circle long, band long, set long, home boolean").distinct()
+    return blocks.mapInArrow(sift, "circle long, band long, set long, size long, home boolean").distinct()
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -266,7 +281,7 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             left, right = [], []
             for members in batch.column("members"):
-                keys, _, shingles = members.values.flatten()
+                keys, _, _, shingles = members.values.flatten()
                 sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in shingles]
                 for i, k in spanning_links(sets, percent):
                     left.append(keys[i].as_py()), right.append(keys[k].as_py())
@@ -307,18 +322,16 @@ def near_duplicate_groups(
     holder = F.min(F.when(F.col("bits").isNotNull(), F.col("doc")))
     classes = indexed.where("set is not null").groupBy("set").agg(F.min("doc").alias("doc"), holder.alias("holder"))
     classes = materialize(classes, "equal-sets")
-    sets = indexed.drop("prefix").join(classes.select(F.col("holder").alias("doc")), "doc", "left_semi")
+    sets = indexed.drop("rare", "common").join(classes.select(F.col("holder").alias("doc")), "doc", "left_semi")
 
     circles = materialize(_circles(indexed, sets, percent), "circles")
-    alive = materialize(
-        _candidates(_blocks(circles, sets.select("set", "size", "bits"), "length(bits)"), percent), "candidates"
-    )
+    alive = materialize(_candidates(_blocks(circles, sets.select("set", "bits"), 1 / 4), percent), "candidates")
     wanted = materialize(classes.drop("holder").join(alive.select("set"), "set", "left_semi"), "candidate-documents")
     # Where the list of candidates is short, every task gets it and no text is shuffled.
     short = wanted.count() <= BROADCAST_IDS
     texts = docs.join(F.broadcast(wanted) if short else wanted, "doc").select("set", "text")
     whole = _whole_sets(texts, shingle_words)
-    links = _links(_blocks(alive, materialize(whole, "candidate-sets"), "length(shingles)"), percent)
+    links = _links(_blocks(alive, materialize(whole, "candidate-sets"), 8), percent)
 
     groups = connected_components(links)
     root = F.coalesce("root", "set")
