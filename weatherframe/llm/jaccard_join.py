@@ -161,13 +161,16 @@ def _circles(indexed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("circle", "band", "set", "size", (F.col("away") == 0).alias("home"))
 
 
-def _blocks(members: DataFrame, contents: DataFrame, shingle_bytes: float) -> DataFrame:
+def _blocks(
+    members: DataFrame, contents: DataFrame, shingle_bytes: float, roots: DataFrame | None = None
+) -> DataFrame:
     """Members of each circle and band in lists of bounded length, so that any two share a list.
 
     Bands of guests alone are left out, as those met at home. Blocks are laid out before the
-    members' ``contents`` (a binary column beside ``set``) come in.
+    members' ``contents`` (a binary column beside ``set``) come in. With ``roots`` (``node, root``),
+    lists whose members are all connected already are left out too.
     """
-    circle = ["circle", "band"]
+    circle, block = ["circle", "band"], ["circle", "band", "a", "b"]
     sizes = (
         members.groupBy(circle)
         .agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.max("home").alias("inhabited"))
@@ -186,9 +189,14 @@ def _blocks(members: DataFrame, contents: DataFrame, shingle_bytes: float) -> Da
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(*circle, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "set", "size", "home")
     )
+    if roots is not None:
+        root = F.coalesce("root", "set")
+        rooted = placed.join(roots.withColumnRenamed("node", "set"), "set", "left")
+        ends = rooted.groupBy(*block).agg(F.min(root).alias("first"), F.max(root).alias("last"))
+        placed = placed.join(ends.where("first < last"), block, "left_semi")
     return (
         placed.join(contents, "set")
-        .groupBy(*circle, "a", "b")
+        .groupBy(*block)
         .agg(F.collect_list(F.struct("set", "size", "home", *contents.drop("set").columns)).alias("members"))
         .where("size(members) > 1 and exists(members, m -> m.home)")
         .select(*circle, "members")
@@ -302,6 +310,20 @@ def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(pack, "set long, shingles binary")
 
 
+def _connected(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """``node, root`` for every set with a link.
+
+    Each set first meets only the smallest of its circles, which connects most groups. Other circles
+    follow where that left members apart.
+    """
+    smallest = members.groupBy("set").agg(F.min("circle").alias("circle"))
+    first = members.join(smallest, ["set", "circle"], "left_semi")
+    roots = connected_components(_links(_blocks(first, contents, 8), percent))
+    roots = materialize(roots, "first-groups")
+    more = _links(_blocks(members, contents, 8, roots), percent)
+    return connected_components(more.union(roots.select("node", "root")))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -331,9 +353,7 @@ def near_duplicate_groups(
     short = wanted.count() <= BROADCAST_IDS
     texts = docs.join(F.broadcast(wanted) if short else wanted, "doc").select("set", "text")
     whole = _whole_sets(texts, shingle_words)
-    links = _links(_blocks(alive, materialize(whole, "candidate-sets"), 8), percent)
-
-    groups = connected_components(links)
+    groups = _connected(alive, materialize(whole, "candidate-sets"), percent)
     root = F.coalesce("root", "set")
     rooted = classes.join(groups.withColumnRenamed("node", "set"), "set", "left").select("set", "doc", root.alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc").alias("component"))
