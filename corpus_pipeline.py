@@ -36,17 +36,32 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Bring the documents into the order of the mixture; readers that keep it see the target weights."""
+    """Write the documents in the order of the mixture, which follows the target weights."""
     chars = F.length("text")
     return interleave(docs, size_weights(docs, chars), chars).orderBy("slot", "rank").select("doc.*")
 
 
+def in_written_order(stored: DataFrame) -> DataFrame:
+    """Rows of a Parquet table in the order in which Spark wrote them, with their ``position`` in it.
+
+    Spark reads the files of a table in another order than it wrote them. Their names hold the number
+    of the task and, where a task wrote several, of the file. Positions grow but leave gaps.
+    """
+    name = F.col("_metadata.file_name")
+    written = [F.regexp_extract(name, number, 1).try_cast("long") for number in (r"^part-(\d+)", r"-c(\d+)\.")]
+    placed = stored.select(F.struct("*").alias("row"), F.struct(*written, "_metadata.row_index").alias("place"))
+    return placed.orderBy("place").select("row.*", F.monotonically_increasing_id().alias("position"))
+
+
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
+    """Token ids of every document, whether they decode to its text, and its ``position`` in the mixture.
+
+    ``docs`` is the stored mixture. Rows are in its order; sort by ``position`` after reading them again.
+    """
     ranks = load_ranks(spark, rank_file())
-    encoded = docs.withColumn("token_ids", encode(F.col("text"), ranks))
+    encoded = in_written_order(docs).withColumn("token_ids", encode(F.col("text"), ranks))
     exact = decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "token_ids", exact.alias("decodes_to_text"))
+    return encoded.select("doc_id", "source", "token_ids", exact.alias("decodes_to_text"), "position")
 
 
 STAGES = [
