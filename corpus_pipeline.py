@@ -25,9 +25,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    A document without an id belongs to no group and stays.
+    """
+    groups = near_duplicate_groups(docs.where("doc_id is not null"))
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

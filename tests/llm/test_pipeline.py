@@ -30,3 +30,11 @@ def test_tokens_keep_the_order_of_a_mixture_in_several_files(spark, many_files):
     tokens = materialize(corpus_pipeline.to_tokens(spark, mixed, ""), "tokens")
     found = [places[r.doc_id] for r in tokens.orderBy("position").select("doc_id").collect()]
     assert found == sorted(places.values())
+
+
+def test_documents_without_an_id_stay(spark):
+    text = "one two three four five six seven"
+    rows = [(None, text), (None, "another text"), (1, text), (2, text), (3, "a third text"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted((row for row in rows if row[0] != 2), key=str)
