@@ -144,6 +144,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.createDataFrame([(card,)], "c string").select(pseudonyms.luhn_sum(F.col("c")) % 10).first()[0] == 0
 
 
+# Invented secrets.
+@pytest.mark.parametrize("label", ['token = "', 'TOKEN = "', "Password=", "API_KEY: ", "Secret:"])
+def test_secrets_are_hidden_however_their_names_are_written(spark, label):
+    secret = "9233A8ECF7C5B09FE594"
+    docs = spark.createDataFrame([(f"SEE {label}{secret}",)], "text string")
+    new = docs.select(pseudonyms.pseudonymise(F.col("text"), "key")).first()[0]
+    assert re.fullmatch(rf"SEE {label}\d{{4}}[A-Z]\d[A-Z]{{3}}\d[A-Z]\d[A-Z]\d\d[A-Z]{{2}}\d{{3}}", new)
+    assert secret not in new
+
+
 def test_number_permutation_is_one_to_one(spark):
     new = spark.range(36524).select(pseudonyms.permuted_number(F.col("id"), 92, 397, "key").alias("n"))
     assert tuple(new.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()) == (36524, 0, 36523)

@@ -22,7 +22,7 @@ ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.]*\d)"
 DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?:password|token|secret|api_key)\s?[=:]\s?\"?[\w+/-]{8,}"
+SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?i:password|token|secret|api_key)\s?[=:]\s?\"?[\w+/-]{8,}"
 PERSONAL = "|".join([EMAIL, ADDRESS, DATE, CARD, PHONE, SECRET])
 
 
