@@ -100,6 +100,11 @@ def _runs(inside: np.ndarray, bounds: np.ndarray) -> Spans:
     return Spans(start, end, np.searchsorted(start, bounds))
 
 
+def runs(texts: Texts, table: bytes) -> Spans:
+    """The longest runs of bytes that ``table`` marks, within each text."""
+    return _runs(marked(texts, table), texts.bounds)
+
+
 def words(texts: Texts) -> Spans:
     return _runs(~marked(texts, IS_SPACE), texts.bounds)
 
