@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 from conftest import as_multiset, make_line
 from weatherframe.operators import aggregates, ingest, policies, profiling
-from weatherframe.streaming import jobs
+from weatherframe.streaming import corrections, jobs
 
 LINES = "source string, byte_offset bigint, value string, file_modified timestamp"
 
@@ -118,3 +122,45 @@ def test_compacted_logs_give_the_same_current_rows(spark, scratch, monkeypatch):
     expected = aggregates.mean_by(valid, "year")
     got = as_multiset(result.select("year", "n", "mean_temperature").collect())
     assert got == as_multiset(expected.select("year", "n", "mean_temperature").collect())
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_corrections_are_taken_back_in_any_order(spark, scratch, monkeypatch, seed):
+    from weatherframe.streaming import landing as stream_landing
+
+    monkeypatch.setattr(stream_landing, "COMPACT_EVERY", 2)
+    draw, rows = random.Random(seed), []
+    for day in range(1, 5):
+        for line in range(40):
+            if draw.random() < 0.6:
+                text = make_line(
+                    station=f"00000{line % 3}",
+                    when=f"19{50 + draw.randint(0, 1 + line % 4)}01010000",
+                    temp=draw.choice(["+9999", "X0001", f"+0{draw.randint(100, 120)}"]),
+                )
+                rows.append((f"/in/b{line % 7}/f", line, text, dt.datetime(2024, 1, day)))
+    draw.shuffle(rows)
+    newest = {}
+    for wave in range(4):
+        part = rows[wave::4] + rows[:5]
+        landed(spark, f"{scratch}/landing", wave, part)
+        result = corrections.corrected_yearly_stats(spark, f"{scratch}/landing/*", f"{scratch}/work", 1)
+        for row in part:
+            newest[row[:2]] = max(newest.get(row[:2], row), row, key=lambda r: r[3])
+        everything = spark.createDataFrame(list(newest.values()), LINES)
+        valid = policies.filter_valid(ingest.ingest_observations(everything), policies.STRICT)
+        peaks = aggregates.hottest_by(valid).select("year", F.col("temp_tenths") / 10, "station_id")
+        expected = aggregates.mean_by(valid).join(peaks, "year")
+        assert as_multiset(result.collect()) == as_multiset(expected.collect())
+
+
+def test_a_batch_that_runs_again_counts_once(spark, scratch):
+    first, second = waves()
+    for batch_id, rows in enumerate((first, second, second)):
+        batch_id = min(batch_id, 1)
+        corrections.store_accepted(spark.createDataFrame(rows, LINES), batch_id, f"{scratch}/lines")
+        stored = spark.read.schema(corrections.LINES).parquet(f"{scratch}/lines")
+        changes = corrections.count_changes(stored.where(F.col("batch_id") == batch_id))
+    assert as_multiset(changes.collect()) == as_multiset(
+        [(1950, "000001-99999", 100, -1), (1950, "000001-99999", 260, 1), (1950, "000003-99999", 250, 1)]
+    )

@@ -22,6 +22,8 @@ field                 characters  form
 station, USAF part    5-10        six characters, leading zeros kept
 station, WBAN part    11-15       five characters, leading zeros kept
 observation time      16-27       ``yyyyMMddHHmm``; the year is characters 16-19
+latitude              29-34       sign and five digits, thousandths of a degree
+longitude             35-41       sign and six digits, thousandths of a degree
 air temperature       88-92       sign and four digits, tenths of a degree
 temperature quality   93          one character
 ====================  ==========  ===============================================
@@ -166,6 +168,23 @@ def observed_at(value: str | Column = "value") -> Column:
     )
 
 
+def _thousandths(value: str | Column, pos: int, digits: int, most: int) -> Column:
+    v = _col(value)
+    raw = _piece(v, pos, digits + 1)
+    angle = F.when((_chars(v) >= pos + digits) & raw.rlike(rf"\A[+-][0-9]{{{digits}}}\z"), raw.try_cast("int"))
+    return F.when(F.abs(angle) <= most, angle)
+
+
+def latitude(value: str | Column = "value") -> Column:
+    """Latitude in thousandths of a degree; null when unreadable or beyond a pole."""
+    return _thousandths(value, 29, 5, 90_000)
+
+
+def longitude(value: str | Column = "value") -> Column:
+    """Longitude in thousandths of a degree; null when unreadable or beyond 180 degrees."""
+    return _thousandths(value, 35, 6, 180_000)
+
+
 def status(value: str | Column = "value") -> Column:
     """The first status that applies to the line.
 
