@@ -10,6 +10,7 @@ import pytest
 from conftest import make_line
 
 from weatherframe.plans import exports, observations, profiling, statistics
+from weatherframe.sources import bucketed
 
 
 def plan_text(df) -> str:
@@ -58,7 +59,7 @@ def test_station_report_lines_never_collect_readings(spark, tables):
     from weatherframe.plans.statistics import valid_observations
 
     readings = valid_observations(spark, tables, "unfiltered").select("station_id", "temp_tenths", "year")
-    plan = plan_text(report_ops.station_report_lines(readings))
+    plan = plan_text(report_ops.station_report_lines(report_ops.report_counts(readings)))
     assert "collect_list" not in plan
     assert "rangepartitioning" in plan.lower()
 
@@ -93,3 +94,29 @@ def test_upsert_starts_after_an_interrupted_first_write(spark, scratch):
     )
     for _ in range(2):
         assert observations.upsert_lines(lines, f"{scratch}/table").count() == 1
+
+
+def test_merge_that_died_leaves_the_table_and_the_next_one_repairs_it(spark, scratch):
+    columns = "source string, byte_offset bigint, value string, file_modified timestamp"
+    old = spark.createDataFrame([(f"/b{i}/f", 0, make_line(temp="+0001"), dt.datetime(2024, 1, 1)) for i in range(9)], columns)
+    new = spark.createDataFrame([("/b1/f", 0, make_line(temp="+0002"), dt.datetime(2024, 1, 2))], columns)
+    table = f"{scratch}/table"
+    observations.upsert_lines(old, table)
+    # As a driver leaves it that dies while it writes: files, but no mark of success.
+    new.write.parquet(f"{table}/merge=2/bucket=0")
+    found = observations.upsert_lines(new, table)
+    assert sorted(r.temp_tenths for r in found.collect()) == [1] * 8 + [2]
+    assert len(bucketed.current_folders(spark, table)) > 1
+
+
+def test_station_report_parses_the_archive_once(spark, tables, scratch, monkeypatch):
+    from weatherframe import session
+    from weatherframe.plans import reports
+    from weatherframe.sources import text
+
+    written = []
+    monkeypatch.setattr(session, "materialize", lambda df, name, store=session.materialize: written.append(df) or store(df, name))
+    monkeypatch.setattr(text, "write_lines", lambda df, path, store=text.write_lines: written.append(df) or store(df, path))
+    reports.station_temperature_report(spark, tables)
+    assert ["observation_lines" in str(df.inputFiles()) for df in written] == [True, False]
+    assert plan_text(written[0]).count("FileScan") == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from weatherframe.operators import aggregates, exports
-from weatherframe.plans.exports import export_peaks, read_peak_pairs, update_peak_export
+from weatherframe.plans.exports import update_peak_export
 
 RECORDS = "stationId string, temperature float, year string"
 PEAKS = "year string, temperature float, station_id string"
@@ -48,8 +48,7 @@ def test_exports_are_reconciled_with_the_archive(spark):
 
 def test_a_peak_export_is_replaced_and_keeps_higher_old_peaks(spark, tmp_path):
     path = str(tmp_path / "peaks")
-    export_peaks(spark.createDataFrame([("1950", 30.5, "a"), ("1951", 10.0, "b")], PEAKS), path)
+    update_peak_export(spark.createDataFrame([("1950", 30.5, "a"), ("1951", 10.0, "b")], PEAKS), path)
     new = spark.createDataFrame([("1950", 20.0, "c"), ("1951", 12.5, "c"), ("1952", 1.0, "c")], PEAKS)
-    update_peak_export(new, path)
-    stored = {tuple(row) for row in read_peak_pairs(spark, path).collect()}
+    stored = {tuple(row) for row in update_peak_export(new, path).collect()}
     assert stored == {("1950", 30.5, "a"), ("1951", 12.5, "c"), ("1952", 1.0, "c")}

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
+from weatherframe.session import materialize
 
 VERSION = ("source", "file_modified")
 LINE = ("source", "byte_offset", "file_modified")
@@ -116,6 +117,8 @@ def out_of_order_lines(
         .groupBy(*LINE)
         .agg(F.max("observed_at").alias("observed_at"))
     )
+    # Stored, as blocks and lines both come from it: the archive is parsed once.
+    timed = materialize(timed, "line-times")
     with_prior = prior_maximum(timed, VERSION, "byte_offset", "observed_at", block_width)
     return with_prior.where(F.col("observed_at") < F.col("prior_max")).select(
         "source",

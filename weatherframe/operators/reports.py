@@ -65,24 +65,26 @@ def mean_lines(means: DataFrame) -> DataFrame:
     )
 
 
-def station_report_lines(readings: DataFrame) -> DataFrame:
+def report_counts(readings: DataFrame) -> DataFrame:
+    """How many readings there are of each station, temperature and year."""
+    return readings.groupBy("station_id", "temp_tenths", "year").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def station_report_lines(per_year: DataFrame) -> DataFrame:
     """The station report as sorted text lines.
 
-    ``readings`` has ``station_id``, ``temp_tenths`` and ``year``, one row
-    per reading. Each reading gives a line ``station, 8 spaces, temperature
+    ``per_year`` comes from :func:`report_counts`. It is read three times (for
+    the lines, the separators and the sort's ranges), so store it first if it is
+    costly to compute. Each reading gives a line ``station, 8 spaces, temperature
     with one decimal, 5 spaces, year``; each (station, temperature) group is
     followed by one blank line. Groups go station ascending, temperature
     descending; years ascend inside a group.
 
-    Readings are counted per (station, temperature, year) first, and the
-    lines are regenerated from the counts after that map-side reduction.
+    The lines are regenerated from the counts, after their map-side reduction.
     The blank separators are extra rows that sort after every year of their
     group, so one global sort orders the whole report and no group is ever
     collected into a single row or task.
     """
-    per_year = readings.groupBy("station_id", "temp_tenths", "year").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
     line = F.concat(
         F.col("station_id"),
         F.lit(STATION_GAP),

@@ -16,7 +16,7 @@ from weatherframe import session
 from weatherframe.operators import aggregates, exports, policies
 from weatherframe.plans.observations import PARSED_LINES_SQL
 from weatherframe.plans.statistics import valid_observations
-from weatherframe.sources import avro, tables
+from weatherframe.sources import avro, paths, tables
 
 
 def _with_parsed(select: str) -> str:
@@ -123,22 +123,23 @@ MERGE_YEARLY_PEAKS_SQL = (
 
 
 def update_peak_export(candidates: DataFrame, path: str) -> DataFrame:
-    """Replace the peak export at ``path`` by its yearly peaks merged with new candidates.
+    """Add a version to the peak export at ``path``: its yearly peaks merged with new candidates.
 
-    The merged peaks are saved elsewhere first, as the export can't be read
-    while it is replaced.
+    The export is the latest complete ``version=N`` folder. Earlier ones stay as they
+    are, so a job that dies on the way loses nothing.
     """
-    stored = read_peak_pairs(candidates.sparkSession, path)
-    merged = session.materialize(exports.yearly_peaks(stored.unionByName(candidates)), "merged_peaks")
-    return export_peaks(merged, path)
+    spark = candidates.sparkSession
+    last = max(paths.partition_values(spark, path, "version", complete=True), default=0)
+    if last:
+        candidates = read_peak_pairs(spark, f"{path}/version={last}").unionByName(candidates)
+    return export_peaks(exports.yearly_peaks(candidates), f"{path}/version={last + 1}")
 
 
 def merge_yearly_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly peaks of earlier exports updated with newly landed valid readings."""
     path = session.fresh_path(spark, "yearly_peaks")
-    export_peaks(exports.peak_candidates(tables.peak_exports(spark, tables_dir)), path)
-    new = exports.valid_as_peak_candidates(valid_observations(spark, tables_dir))
-    return update_peak_export(new, path)
+    update_peak_export(exports.peak_candidates(tables.peak_exports(spark, tables_dir)), path)
+    return update_peak_export(exports.valid_as_peak_candidates(valid_observations(spark, tables_dir)), path)
 
 
 RECONCILE_RECORD_EXPORTS_SQL = _with_parsed(
@@ -153,16 +154,19 @@ RECONCILE_RECORD_EXPORTS_SQL = _with_parsed(
 )
 
 
-def reconcile_record_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_record_exports(spark: SparkSession, tables_dir: str, lacking_path: str | None = None) -> DataFrame:
     """Per station and year, how many readings earlier exports and the archive share.
 
     Exported readings that the archive lacks are written, with the export
-    that holds them, to a table in the session's shared folder.
+    that holds them, to a Parquet table at ``lacking_path``, or to a new folder
+    ``readings_not_archived-...`` in the session's shared folder.
     """
     exported = tables.record_exports(spark, tables_dir)
     archived = exports.valid_as_records(valid_observations(spark, tables_dir, policies.QUALITY))
     compared = session.materialize(exports.compare_records(exported, archived), "compared_readings")
-    exports.not_archived(exported, compared).write.parquet(session.fresh_path(spark, "readings_not_archived"))
+    exports.not_archived(exported, compared).write.parquet(
+        lacking_path or session.fresh_path(spark, "readings_not_archived")
+    )
     return exports.agreement_by_station_year(compared)
 
 

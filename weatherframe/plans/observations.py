@@ -291,20 +291,22 @@ def upsert_lines(lines: DataFrame, table_path: str, buckets: int = bucketed.DEFA
     New lines are inserted; a line from a later version of its file replaces
     the older one; offsets found only in an older version stay. Merging the
     same lines again, or versions in any order, gives the same table. The
-    table is bucketed by source, and a merge rewrites only the buckets of
-    the sources it brings. Returns the current table.
+    table is bucketed by landing folder, and a merge rewrites only the buckets
+    of the folders it brings. Returns the current table.
     """
     incoming = ingest.ingest_observations(lines).select(*ingest.CURRENT_COLUMNS)
     return bucketed.merge_into(
         incoming,
         table_path,
-        ["source"],
+        [F.regexp_replace("source", r"/[^/]*\z", "")],
         lambda rows: ingest.latest_line_versions(rows, carry=(bucketed.BUCKET,)),
         buckets,
     )
 
 
 def upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current observation table after merging every landed line."""
+    """The current observation table: what landed first, with what landed later merged into it."""
     table = session.fresh_path(spark, "current_observations")
-    return upsert_lines(_lines(spark, tables_dir), table)
+    for wave in tables.earlier_and_later(_lines(spark, tables_dir), "file_modified"):
+        current = upsert_lines(wave, table)
+    return current

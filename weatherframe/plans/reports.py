@@ -103,8 +103,12 @@ def yearly_mean_by_era(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_station_report(readings: DataFrame, path: str) -> None:
-    """Write the station temperature report of (station_id, temp_tenths, year) rows."""
-    text.write_lines(reports.station_report_lines(readings), path)
+    """Write the station temperature report of (station_id, temp_tenths, year) rows.
+
+    Their counts are stored first, so the rows are read and parsed once.
+    """
+    counts = session.materialize(reports.report_counts(readings), "report-counts")
+    text.write_lines(reports.station_report_lines(counts), path)
 
 
 def read_station_report(spark: SparkSession, path: str) -> DataFrame:

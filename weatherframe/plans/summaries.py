@@ -53,9 +53,11 @@ def upsert_partials(
 
 
 def upsert_year_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the stored partial summaries into one current row per key."""
+    """One current row per key: the summaries written first, with later ones merged into them."""
     table = session.fresh_path(spark, "year_partials")
-    return upsert_partials(tables.year_partials(spark, tables_dir), table)
+    for wave in tables.earlier_and_later(tables.year_partials(spark, tables_dir), "written_at"):
+        current = upsert_partials(wave, table)
+    return current
 
 
 MEANS_FROM_PARTIALS_SQL = (

@@ -9,6 +9,7 @@ into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OBSERVATION_LINES = "observation_lines"
 YEAR_PARTIALS = "year_partials"
@@ -46,3 +47,10 @@ def record_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peak_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly-peak exports of earlier runs, as (key, value) pairs."""
     return read_table(spark, tables_dir, PEAK_EXPORTS)
+
+
+def earlier_and_later(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """Rows up to the middle of the time they span, and the others."""
+    middle = rows.agg(F.min(time) + (F.max(time) - F.min(time)) / 2).first()[0]
+    earlier = F.coalesce(F.col(time) <= F.lit(middle), F.lit(True))
+    return rows.where(earlier), rows.where(~earlier)
