@@ -36,6 +36,25 @@ def test_random_texts_encode_like_the_library(content, library):
         assert np.frombuffer(b"".join(ids), "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_letters_newer_than_pythons_tables(content, library):
+    # U+1C8A is a letter since Unicode 16, so the contraction behind it is a piece of its own.
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["\u1c8a's", *["".join(f"{c}'s {c}1" for c in every[at : at + 5000]) for at in range(0, len(every), 5000)]]
+    for text, (_, ids) in zip(texts, byte_bpe.encoded_pieces(texts, byte_bpe.piece_cache(content)), strict=True):
+        assert np.frombuffer(b"".join(ids), "<u4").tolist() == library.encode_ordinary(text)
+
+
+def test_parts_of_a_text_from_ids_and_offsets(spark):
+    ranks, draw = byte_bpe.load_ranks(spark, byte_bpe.rank_file()), random.Random(3)
+    texts = [mixed_text(draw, 30) for _ in range(300)] + [None, ""]
+    spans = [(i, t, at, at + draw.randint(-1, 12)) for i, t in enumerate(texts) for at in (-1, draw.randint(0, 40))]
+    rows = spark.createDataFrame(spans, "i int, text string, a int, b int")
+    encoded = rows.withColumn("found", byte_bpe.encode_with_offsets(F.col("text"), ranks))
+    part = byte_bpe.decode_span(F.col("found"), F.col("a"), F.col("b"), ranks)
+    for row in encoded.select("text", "a", "b", part.alias("part")).collect():
+        assert row.part == (row.text or "")[max(row.a, 0) : max(row.b, 0)]
+
+
 def test_round_trip_with_nulls_and_other_columns(spark):
     ranks = byte_bpe.load_ranks(spark, byte_bpe.rank_file())
     docs = spark.createDataFrame([(1, "It's  é\n", 1), (2, None, 2), (3, "", 3), (3, "", 3)], "doc_id int, text string, ids int")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,7 +40,7 @@ LETTER, NUMBER, OTHER, SHORT, LONG, SPACE, LAST_SPACE, LAST_BLANK, BREAK = range
 FRESH, LETTERS, NUMBERS, OTHERS, BLANK, SPACES, ONE_MORE, TWO_MORE = range(8)
 
 SUFFIXES = ("s", "t", "m", "d", "re", "ve", "ll")
-WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -88,10 +87,17 @@ def _compositions() -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """LETTER, NUMBER, SPACE or OTHER for every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
-    table[WHITE_SPACE] = SPACE
+    """LETTER, NUMBER, SPACE or OTHER for every code point, as the tokenizer library sees it.
+
+    Its tables may be of another Unicode version than Python's.
+    """
+    table = np.full(0x110000, OTHER, np.uint8)
+    every = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        # What a pattern leaves out of a text has no tokens.
+        single = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        matched = bytes(single.encode_ordinary(every)).decode()
+        table[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -192,21 +198,59 @@ def load_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _lists(rows: list[bytes]) -> pa.ListArray:
+    """Arrays of 32-bit integers from their bytes."""
+    bounds = np.zeros(len(rows) + 1, np.int32)
+    np.cumsum([len(row) // 4 for row in rows], out=bounds[1:])
+    values = pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, pa.py_buffer(b"".join(rows))])
+    return pa.ListArray.from_arrays(pa.array(bounds), values)
+
+
 def encode(text: Column, ranks: Broadcast) -> Column:
     """Token ids of a text as an array; of a null text, an empty one."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         cache = piece_cache(ranks.value)
-        found = [b"".join(p) for _, p in encoded_pieces([t or "" for t in texts.to_pylist()], cache)]
-        bounds = np.zeros(len(found) + 1, np.int32)
-        np.cumsum([len(f) // 4 for f in found], out=bounds[1:])
-        values = pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, pa.py_buffer(b"".join(found))])
-        return pa.ListArray.from_arrays(pa.array(bounds), values)
+        return _lists([b"".join(p) for _, p in encoded_pieces([t or "" for t in texts.to_pylist()], cache)])
 
     return ids(text)
 
 
+def encode_with_offsets(text: Column, ranks: Broadcast) -> Column:
+    """``ids`` of a text with the offsets of its pieces: their first ``chars`` and their first ``tokens``.
+
+    Both arrays end with the length of the text and the number of ids.
+    """
+
+    @F.arrow_udf("struct<ids array<int>, chars array<int>, tokens array<int>>")
+    def pieces(texts: pa.Array) -> pa.Array:
+        cache, ids, chars, tokens = piece_cache(ranks.value), [], [], []
+        for starts, found in encoded_pieces([t or "" for t in texts.to_pylist()], cache):
+            ids.append(b"".join(found))
+            chars.append(starts.astype(np.int32).tobytes())
+            tokens.append(np.cumsum([0, *[len(f) // 4 for f in found]]).astype(np.int32).tobytes())
+        return pa.StructArray.from_arrays([_lists(ids), _lists(chars), _lists(tokens)], ["ids", "chars", "tokens"])
+
+    return pieces(text)
+
+
+def decode_span(encoded: Column, start: Column, end: Column, ranks: Broadcast) -> Column:
+    """Characters ``start`` to ``end`` (excluded) of a text from its ids and offsets.
+
+    Only the pieces that overlap the span are decoded. A span may reach beyond the text or be empty.
+    """
+    chars, tokens = encoded["chars"], encoded["tokens"]
+    start, end = F.greatest(start, F.lit(0)), F.least(end, F.element_at(chars, -1))
+    # Pieces that begin at or before a position; the last entry of chars is the end of the text.
+    first = F.greatest(F.size(F.filter(chars, lambda at: at <= start)), F.lit(1))
+    last = F.size(F.filter(chars, lambda at: at < end)) + 1
+    low = F.element_at(tokens, first)
+    ids = F.slice(encoded["ids"], low + 1, F.greatest(F.element_at(tokens, last) - low, F.lit(0)))
+    text = F.substring(decode(ids, ranks).cast("string"), start - F.element_at(chars, first) + 1, end - start)
+    return F.when(start < end, text).otherwise("")
+
+
 def _rows(ids: pa.Array) -> list[np.ndarray]:
     """Each row's ids; none for a null row."""
     values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy().tolist()
