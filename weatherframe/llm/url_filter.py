@@ -10,6 +10,7 @@ distrust than trust.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ RULES = (
 )
 
 DAMPING = 0.85
-TURNS = 10
+# Links are followed until no host's score grows by more than this in a turn. A seed gives 1 away.
+TOLERANCE = 1e-6
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -68,11 +70,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return counts.join(totals, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share"))
 
 
-def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``kind, host, score``: what links bring to each host from the seeds of each kind.
 
-    ``seeds`` has ``kind`` (trust or distrust) and ``host``. Distrust follows links backwards.
-    Every turn is written to the shared folder. Without links there are no scores.
+    ``seeds`` has ``kind`` (trust or distrust) and ``host``. Distrust follows links backwards. Each turn
+    passes on what the last one brought, until that is less than ``tolerance`` for every host, and is
+    written to the shared folder. A score is the sum of all turns. Without links there are none.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "share")
     back = links.groupBy("target").agg(F.sum("share").alias("total")).join(links, "target")
@@ -83,17 +86,17 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
         (F.col("share") / F.col("total")).alias("share"),
     )
     steps = materialize(forward.union(back), "link-steps")
-    scores = steps.select("kind", "host", F.lit(0.0).alias("score")).limit(0)
+    held = seeds.distinct().withColumn("score", F.lit(1.0))
+    turns = [held.limit(0)]
     if steps.isEmpty():
-        return scores
-    seeds = materialize(seeds.distinct(), "link-seeds").withColumn("own", F.lit(1.0))
-    for _ in range(TURNS):
-        held = seeds.join(scores, ["kind", "host"], "full").select(
-            "kind", "host", (F.coalesce("own", F.lit(0.0)) + F.coalesce("score", F.lit(0.0))).alias("held")
-        )
+        return turns[0]
+    most = 1.0
+    while most > tolerance:
         passed = steps.join(held, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
-        scores = materialize(passed.agg((DAMPING * F.sum(F.col("held") * F.col("share"))).alias("score")), "link-scores")
-    return scores
+        held = materialize(passed.agg((DAMPING * F.sum(F.col("score") * F.col("share"))).alias("score")), "link-scores")
+        turns.append(held)
+        most = held.agg(F.max("score")).first()[0] or 0.0
+    return reduce(DataFrame.union, turns).groupBy("kind", "host").agg(F.sum("score").alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, most: float = 1.0) -> DataFrame:
