@@ -39,6 +39,29 @@ def test_distrust_goes_back_over_links_and_trust_forward(spark):
     assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_scores_equal_a_plain_pagerank(spark):
+    draw = np.random.default_rng(9)
+    chain = [(f"h{i}", f"h{i + 1}") for i in range(13)]
+    pairs = sorted({(f"n{a}", f"n{b}") for a, b in draw.integers(0, 12, (40, 2)) if a != b}) + chain
+    outgoing = {a: sum(1 for x, _ in pairs if x == a) for a, _ in pairs}
+    links = spark.createDataFrame([(a, b, 1 / outgoing[a]) for a, b in pairs], "source string, target string, share double")
+    seeds = [("trust", "n0"), ("trust", "h0"), ("distrust", "h13"), ("distrust", "n1")]
+    table = spark.createDataFrame(seeds + seeds[:1], "kind string, host string")
+    found = {(r.kind, r.host): r.score for r in url_filter.spread(table, links, 1e-3).collect()}
+
+    hosts = sorted({host for pair in pairs for host in pair})
+    forward = np.zeros((len(hosts), len(hosts)))
+    for a, b in pairs:
+        forward[hosts.index(a), hosts.index(b)] = 1 / outgoing[a]
+    back = forward.T / np.maximum(forward.sum(axis=0), 1e-12)[:, None]
+    for kind, matrix in (("trust", forward), ("distrust", back)):
+        start = np.array([(kind, host) in seeds for host in hosts], float)
+        scores = np.linalg.solve(np.eye(len(hosts)) - url_filter.DAMPING * matrix.T, start) - start
+        for host, score in zip(hosts, scores):
+            assert abs(found.get((kind, host), 0) - score) < 0.02
+    assert found["distrust", "h0"] > 0.1
+
+
 def test_archives_round_trip(spark, scratch):
     shared = "é\r\n\r\nWARC/1.1\r\n" * 80
     html = {1: shared, 2: shared, 3: "short", 4: "short", 5: None, 6: "x" * 300_000, 7: shared}
@@ -56,10 +79,32 @@ def test_archives_round_trip(spark, scratch):
         assert row.request.id
 
 
-def test_members_of_a_compressed_archive():
+def test_members_of_a_compressed_archive(spark, scratch):
     record = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
-    found = list(warc.parse_archive(gzip.compress(record) + gzip.compress(record)))
-    assert [r["block"] for r in found] == [b"abc", b"abc"]
+    with open(f"{scratch}/a.warc.gz", "wb") as file:
+        file.write(gzip.compress(record) + gzip.compress(record))
+    with open(f"{scratch}/cut.warc", "wb") as file:
+        file.write(record + record[:-6])
+    found = warc.read_records(spark, scratch).collect()
+    assert [bytes(r["block"]) for r in found] == [b"abc"] * 3
+
+
+def test_every_row_is_archived_whatever_its_id(spark, scratch):
+    shared, large = "a shared page " * 100, "WARC/1.0\r\n\r\nWARC/1.1\r\n" * 150_000
+    rows = [(1, shared), (1, shared), (1, "other"), (None, shared), (None, None), (2, large), (3, large), (None, "x"), (4, "é" * 500), (5, "é" * 500), (4, "é" * 499)]
+    path = f"{scratch}/pages"
+    spark.createDataFrame([(i, None, h, 1) for i, h in rows], "page_id long, url string, html string, row int").write.parquet(path)
+    found = warc.archived(spark.read.parquet(path), f"{scratch}/archives").collect()
+
+    expected = []
+    for place, (page, html) in enumerate(rows):
+        content = (html or "").encode()
+        same = [(i is not None, i or 0, k) for k, (i, h) in enumerate(rows) if h == html]
+        again = len(content) >= 1000 and (page is not None, page or 0, place) != max(same)
+        expected.append((page, len(content), hashlib.sha1(content).hexdigest(), "revisit" if again else "response", max(same)[1] if again else None))
+    # Which of two rows with the same id and page holds the payload is open.
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    assert warc.archived(spark.read.parquet(path).limit(0), f"{scratch}/none").count() == 0
 
 
 def test_recall_scores_and_ties(spark):

@@ -3,13 +3,13 @@
 A capture is a request, a response and a metadata record; the other two name
 the response in WARC-Concurrent-To. Of captures with equal payloads, one holds
 the payload and the others are revisit records that refer to it. Archives are
-written by Spark's text writer, so they can lie in any store. A file is read as
-a whole, so its size is bounded on writing.
+written and read by Spark's text source, so they can lie in any store, and a task
+holds no more of a file than the record at hand.
 """
 
 from __future__ import annotations
 
-import gzip
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +25,9 @@ LEAST_SHARED_BYTES = 1000
 RECORDS_PER_FILE = 4000
 BATCH_BYTES = 4 << 20
 END = "\r\n"
+# What stands between two records and before every record.
+BETWEEN = b"\r\n\r\nWARC/1."
+FIRST = b"WARC/1."
 
 RECORD = (
     "id string, type string, concurrent_to string, refers_to string, uri string, digest string, "
@@ -32,8 +35,8 @@ RECORD = (
 )
 
 
-def _id(page: Column, kind: str) -> Column:
-    name = F.md5(F.concat_ws(":", page.cast("string"), F.lit(kind)))
+def _id(row: Column, kind: str) -> Column:
+    name = F.md5(F.concat_ws(":", row.cast("string"), F.lit(kind)))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -45,18 +48,23 @@ def _record(headers: dict[str, Column | str], block: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write a capture for every row of ``page_id, url, html``; a null html is an empty payload."""
+    """Write a capture for every row of ``page_id, url, html``; a null html is an empty payload.
+
+    Of long equal payloads, the row with the largest ``page_id`` holds the payload. Ids may be null or
+    recur. Rows are told apart by their place in the table, so ``pages`` must be one that gives its
+    rows in the same order again, such as a stored one.
+    """
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), F.monotonically_increasing_id().alias("row"))
     shared = (
         pages.where(F.octet_length("payload") >= LEAST_SHARED_BYTES)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
+        .agg(F.max(F.struct("page_id", "row")).alias("last"), F.count("*").alias("n"))
         .where("n > 1")
-        .drop("n")
+        .select("digest", F.col("last.row").alias("holder"))
     )
     pages = pages.join(shared, "digest", "left")
-    page, again = F.col("page_id"), F.col("holder") != F.col("page_id")
+    page, again = F.col("row"), F.col("holder") != F.col("row")
     common = {
         "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "WARC-Target-URI": F.regexp_replace("url", r"\s", "%20"),
@@ -80,7 +88,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         _record(response | common, F.concat(F.lit(reply), F.when(again, "").otherwise(F.col("payload")))),
         _record(
             {"WARC-Type": "metadata", "WARC-Record-ID": _id(page, "metadata"), "Content-Type": "application/warc-fields"} | beside,
-            F.concat(F.lit("page_id: "), page.cast("string"), F.lit(END)),
+            F.concat(F.lit("page_id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(END)),
         ),
     ]
     text = pages.select(F.concat_ws(END * 2, *records))
@@ -88,50 +96,70 @@ def write_archives(pages: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def parse_archive(content: bytes) -> Iterator[dict]:
-    """The records of one archive file, which may be compressed."""
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at = 0
-    while (at := content.find(b"WARC/", at)) >= 0:
-        body = content.index(b"\r\n\r\n", at) + 4
-        lines = content[at:body].decode("utf-8", "replace").split(END)[1:]
-        headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        at = body + int(headers["content-length"])
-        block = content[body:at]
-        http = headers.get("content-type", "").startswith("application/http")
-        yield {
-            "id": headers.get("warc-record-id"),
-            "type": headers.get("warc-type"),
-            "concurrent_to": headers.get("warc-concurrent-to"),
-            "refers_to": headers.get("warc-refers-to"),
-            "uri": headers.get("warc-target-uri"),
-            "digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-            "block": None if http else block,
-            "payload": block.partition(b"\r\n\r\n")[2] if http else None,
-        }
+def parse_record(record: bytes) -> dict:
+    """The fields of a record that begins behind ``FIRST``."""
+    head, _, rest = record.partition(b"\r\n\r\n")
+    lines = head.decode("utf-8", "replace").split(END)[1:]
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    block = rest[: int(headers["content-length"])]
+    http = headers.get("content-type", "").startswith("application/http")
+    return {
+        "id": headers.get("warc-record-id"),
+        "type": headers.get("warc-type"),
+        "concurrent_to": headers.get("warc-concurrent-to"),
+        "refers_to": headers.get("warc-refers-to"),
+        "uri": headers.get("warc-target-uri"),
+        "digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+        "block": None if http else block,
+        "payload": block.partition(b"\r\n\r\n")[2] if http else None,
+    }
+
+
+def whole_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[bytes]:
+    """Records from the pieces of files (name, content) that ``BETWEEN`` separates.
+
+    A block may hold the separator itself, so pieces are joined until a record has its length. One
+    that its file cuts short is left out.
+    """
+    file, parts, missing = None, [], 0
+    for name, piece in pieces:
+        if name != file:
+            file, parts = name, []
+            piece = piece.removeprefix(FIRST)
+        if parts:
+            parts += [BETWEEN, piece]
+            missing -= len(BETWEEN) + len(piece)
+        else:
+            head = piece.find(b"\r\n\r\n")
+            length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", piece[:head]) if head >= 0 else None
+            if not length:
+                continue
+            parts, missing = [piece], int(length[1]) - (len(piece) - head - 4)
+        if missing <= 0:
+            yield b"".join(parts)
+            parts = []
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives in a folder."""
+    """Every record of the archives in a folder, compressed or not."""
     schema = pa.schema(
         [(c.split()[0], pa.binary() if c.endswith("binary") else pa.string()) for c in RECORD.split(", ")]
     )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                rows, size = [], 0
-                for record in parse_archive(content.as_py()):
-                    rows.append(record)
-                    size += len(record["payload"] or b"")
-                    if size > BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
+        pieces = ((name.as_py(), piece.as_py()) for batch in batches for name, piece in zip(*batch.columns))
+        rows, size = [], 0
+        for record in map(parse_record, whole_records(pieces)):
+            rows.append(record)
+            size += 1000 + len(record["payload"] or b"")
+            if size > BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     bound_batches(spark)
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
+    pieces = spark.read.option("lineSep", BETWEEN.decode()).text(path)
+    return pieces.select("_metadata.file_name", F.col("value").cast("binary")).mapInArrow(parse, RECORD)
 
 
 def captures(records: DataFrame) -> DataFrame:
@@ -152,13 +180,15 @@ def captures(records: DataFrame) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive every page, read the archives back, and tell how each payload was stored."""
-    path = fresh_path(spark, "archives")
-    write_archives(read_table(spark, tables_dir, "pages"), path)
-    found = captures(read_records(spark, path)).select(
+def archived(pages: DataFrame, path: str) -> DataFrame:
+    """Archive pages at ``path``, read the archives back, and tell how each payload was stored.
+
+    Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to`` for every row.
+    """
+    write_archives(pages, path)
+    found = captures(read_records(pages.sparkSession, path)).select(
         "id",
-        F.regexp_extract("metadata.fields", r"page_id: (-?\d+)", 1).cast("long").alias("page_id"),
+        F.regexp_extract("metadata.fields", r"page_id: (-?\d*)", 1).try_cast("long").alias("page_id"),
         F.octet_length("response.payload").cast("long").alias("stored_bytes"),
         F.when(F.col("response.type") == "response", F.sha1("response.payload")).otherwise(F.col("response.digest")).alias("payload_digest"),
         F.col("response.type").alias("record_type"),
@@ -171,3 +201,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.join(holders, "holder", "left").select(
         "page_id", F.coalesce("held_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every page of ``pages`` is stored in web archives."""
+    return archived(read_table(spark, tables_dir, "pages"), fresh_path(spark, "archives"))
