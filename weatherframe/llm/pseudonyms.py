@@ -9,6 +9,8 @@ stay linked. Everything is a column expression.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,15 @@ ROUNDS = 4
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.]*\d)"
 DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
-CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
-PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?i:password|token|secret|api_key)\s?[=:]\s?\"?[\w+/-]{8,}"
+CARD = r"(?<!\d)(?:\d{4}[ -]\d{6}[ -]\d{5}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\d)"
+PHONE = (
+    r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+    # With a country code, groups may have other lengths.
+    r"|(?<![\w.])\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,5}(?!\d)"
+)
+# The name before a secret may have a prefix, as in client_secret or db-password.
+NAMED = r"[\w-]{0,40}?(?i:password|passwd|token|secret|api_?key)[\"']?\s?[=:]\s?[\"']?"
+SECRET = rf"(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|(?<![\w-]){NAMED}[\w+/-]{{8,}}"
 PERSONAL = "|".join([EMAIL, ADDRESS, DATE, CARD, PHONE, SECRET])
 
 
@@ -112,7 +120,7 @@ def pseudonym(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     octets = F.forall(F.split(found, r"\."), lambda part: part.cast("int") < 256)
     name = F.substring_index(found, "@", 1)
-    label = F.regexp_extract(found, r"^(AKIA|\w+\s?[=:]\s?\"?|\+\d{1,3}(?=\D))?", 0)
+    label = F.regexp_extract(found, rf"^(AKIA|{NAMED}|\+\d{{1,3}}(?=\D))?", 0)
     return (
         F.when(found.contains("@"), F.concat(permuted_text(name, key), F.substr(found, F.length(name) + 1)))
         .when(found.rlike(rf"^(?:{ADDRESS})$"), F.when(octets, _address(found, key)).otherwise(found))
@@ -136,8 +144,14 @@ def pseudonymise(text: Column, key: str) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key that the session's settings hold; pseudonyms are only as secret as it is."""
-    return spark.conf.get(KEY_CONF, "unset")
+    """The secret key that the session's settings hold; pseudonyms are only as secret as it is.
+
+    A session without one gets a random key, which it keeps. Set your own to link documents of
+    several sessions.
+    """
+    if not spark.conf.get(KEY_CONF, None):
+        spark.conf.set(KEY_CONF, token_hex(32))
+    return spark.conf.get(KEY_CONF)
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
