@@ -124,3 +124,26 @@ def test_recall_scores_and_ties(spark):
         assert group.sort_values("rank").score.is_monotonic_decreasing and len(group) == 20
         assert np.allclose(group.score, scores[group.vec_id])
     assert len(hits) == 100 and np.mean(hits) >= 0.9
+
+
+def recall(spark, vectors, every):
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits = []
+    for query, group in nearest.nearest(table, table.where(f"vec_id % {every} = 0")).toPandas().groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits.append(len(set(np.argsort(-scores)[:20]) & set(group.vec_id)) / 20)
+    assert len(hits) == -(-len(vectors) // every)
+    return np.mean(hits)
+
+
+def test_recall_in_full_blocks_with_one_much_longer_vector(spark):
+    vectors = np.random.default_rng(6).standard_normal((8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[5] *= 10
+    assert recall(spark, vectors, 80) >= 0.9
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    none = spark.createDataFrame([(1, None)], "vec_id long, embedding array<double>")
+    assert nearest.nearest(none, none).count() == 0

@@ -5,6 +5,9 @@ sorted. Around a query's own value, a window opens on every direction. Vectors
 that lie in many windows at once are likely near. As long as there are too few
 of them, all windows widen, which stands for hashing again with wider buckets.
 The vectors found are compared with the query exactly.
+
+Vectors are indexed with others of about their length, as one that is much longer
+than the rest would hide their directions.
 """
 
 from __future__ import annotations
@@ -13,9 +16,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherframe.session import materialize
 from weatherframe.sources.tables import read_table
 
 # Vectors of an index block (positions in it fit 16 bits) and queries that meet it at once.
@@ -25,6 +29,8 @@ DIRECTIONS = 64  # at most 255
 # A vector is compared when it lies in this share of the windows; windows widen until so many of
 # a block are compared. On unit vectors without clusters this finds over nine tenths.
 COLLISIONS = 0.62
+# The longest vectors of a block are at most this much longer than the shortest.
+LENGTHS = 1.1
 COMPARED = 1000
 WIDER = 1.06
 
@@ -104,17 +110,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.where(fine).where("exists(embedding, x -> x <> 0)")
-        return rows.select(
-            F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"), F.size("embedding").alias("size")
-        )
+        vector = F.col("embedding").cast("array<double>")
+        square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+        band = F.floor(F.log(square) / (2 * math.log(LENGTHS)))
+        return rows.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), F.size("embedding").alias("size"), band.alias("band"))
 
-    vectors, queries = usable(vectors), usable(queries)
-    blocks = max(1, math.ceil(vectors.count() / BLOCK_VECTORS))
+    vectors, queries = usable(vectors), usable(queries).drop("band")
     groups = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
+    # One row per size and length; queries meet the blocks of all lengths.
+    bands = vectors.groupBy("size", "band").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
+    bands = materialize(bands, "vector-lengths")
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count.cast("long") - 1))
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        return rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).withColumn(other, every)
+    placed = vectors.join(bands, ["size", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    placed = placed.withColumn("part", each(F.lit(groups))).select("id", "vector", "size", "band", "block", "part")
+    asked = queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups))).join(bands, "size")
+    asked = asked.withColumn("block", each(F.col("blocks"))).select("id", "vector", "size", "band", "block", "part")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
@@ -128,11 +141,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         empty = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
         return pa.table({name: np.concatenate([np.zeros(0, empty[name]), *parts]) for name, parts in found.items()})
 
-    keys = ["size", "block", "part"]
-    met = dealt(vectors, "block", blocks, "part", groups).groupBy(*keys)
-    found = met.cogroup(dealt(queries, "part", groups, "block", blocks).groupBy(*keys)).applyInArrow(
-        search, "query_id long, vec_id long, score double"
-    )
+    keys = ["size", "band", "block", "part"]
+    found = placed.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k).alias("best")
     )
