@@ -6,12 +6,12 @@ and read again for the next one. All but the last return the columns of ``docume
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.llm.byte_bpe import decode, encode, load_ranks, rank_file
 from weatherframe.llm.jaccard_join import near_duplicate_groups
-from weatherframe.llm.mixing import interleave, size_weights
+from weatherframe.llm.mixing import in_mixed_order
 from weatherframe.llm.pseudonyms import pseudonym_key, pseudonymise
 from weatherframe.llm.quality import classify, train
 from weatherframe.session import materialize
@@ -40,31 +40,34 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the documents in the order of the mixture, which follows the target weights."""
-    chars = F.length("text")
-    return interleave(docs, size_weights(docs, chars), chars).orderBy("slot", "rank").select("doc.*")
+    return in_mixed_order(docs, F.length("text"))
 
 
-def in_written_order(stored: DataFrame) -> DataFrame:
-    """Rows of a Parquet table in the order in which Spark wrote them, with their ``position`` in it.
+def written_position() -> Column:
+    """Where a row of a stored Parquet table stands in the order in which Spark wrote it.
 
     Spark reads the files of a table in another order than it wrote them. Their names hold the number
-    of the task and, where a task wrote several, of the file. Positions grow but leave gaps.
+    of the task and, where a task wrote several, of the file. Positions grow but leave gaps: they have
+    room for a thousand files a task and 2**33 rows a file.
     """
     name = F.col("_metadata.file_name")
-    written = [F.regexp_extract(name, number, 1).try_cast("long") for number in (r"^part-(\d+)", r"-c(\d+)\.")]
-    placed = stored.select(F.struct("*").alias("row"), F.struct(*written, "_metadata.row_index").alias("place"))
-    return placed.orderBy("place").select("row.*", F.monotonically_increasing_id().alias("position"))
+    task, file = (
+        F.coalesce(F.regexp_extract(name, number, 1).try_cast("long"), F.lit(0)) for number in (r"^part-(\d+)", r"-c(\d+)\.")
+    )
+    return F.shiftleft(F.shiftleft(task, 10) + file, 33) + F.col("_metadata.row_index")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, whether they decode to its text, and its ``position`` in the mixture.
 
-    ``docs`` is the stored mixture. Rows are in its order; sort by ``position`` after reading them again.
+    ``docs`` is the stored mixture. Sort by ``position`` to get its order.
     """
     ranks = load_ranks(spark, rank_file())
-    encoded = in_written_order(docs).withColumn("token_ids", encode(F.col("text"), ranks))
+    encoded = docs.select(
+        "doc_id", "source", "text", encode(F.col("text"), ranks).alias("token_ids"), written_position().alias("place")
+    )
     exact = decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "token_ids", exact.alias("decodes_to_text"), "position")
+    return encoded.select("doc_id", "source", "token_ids", exact.alias("decodes_to_text"), F.col("place").alias("position"))
 
 
 STAGES = [

@@ -116,6 +116,23 @@ def test_no_source_is_a_block_away_from_its_target():
     assert given == shares
 
 
+def test_order_of_many_sources_meets_all_deadlines():
+    shares = mixing.cycle_shares({str(i): 1.0 + i % 7 for i in range(3000)})
+    given, order = Counter(), mixing.cycle_order(shares)
+    for slot, name in enumerate(order):
+        assert given[name] * len(order) // shares[name] <= slot < -(-(given[name] + 1) * len(order) // shares[name])
+        given[name] += 1
+    assert given == shares
+
+
+def test_order_of_rows_with_equal_or_no_ids(spark):
+    rows = [(None, "a", "x" * (i % 50)) for i in range(300)] + [(1, None, None), (1, "b", "same"), (1, "b", "same")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("slot", F.lit(1))
+    found = mixing.in_mixed_order(docs, F.length("text")).drop("slot").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+    assert mixing.in_mixed_order(docs.limit(0), F.length("text")).count() == 0
+
+
 def test_mixture_keeps_all_rows_and_follows_the_weights(spark):
     rows = [(i, "big" if i % 3 else None, 20_000 if i % 2 else None, "x") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n int, slot string")
@@ -145,7 +162,7 @@ def test_pseudonyms_keep_format_and_links(spark):
 
 
 # Invented secrets.
-@pytest.mark.parametrize("label", ['token = "', 'TOKEN = "', "Password=", "API_KEY: ", "Secret:"])
+@pytest.mark.parametrize("label", ['token = "', 'TOKEN = "', "Password=", "API_KEY: ", "Secret:", 'client_secret = "', "access_token=", "db-password:", '"apiKey": "'])
 def test_secrets_are_hidden_however_their_names_are_written(spark, label):
     secret = "9233A8ECF7C5B09FE594"
     docs = spark.createDataFrame([(f"SEE {label}{secret}",)], "text string")
@@ -154,6 +171,30 @@ def test_secrets_are_hidden_however_their_names_are_written(spark, label):
     assert secret not in new
 
 
+def test_phones_and_cards_in_other_groups(spark):
+    # Invented numbers; the card is valid only by its check digit.
+    texts = ["ring +44 20 7946 0958 now", "+49 (30) 901820", "3782 822463 10005", "3782-822463-10005", "1 + 1 2 and +5 points"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    new = [r[0] for r in docs.select(pseudonyms.pseudonymise(F.col("text"), "key")).collect()]
+    assert [re.sub(r"\d", "0", t) for t in new] == [re.sub(r"\d", "0", t) for t in texts]
+    assert new[0].startswith("ring +44 ") and new[1].startswith("+49 (")
+    assert [a == b for a, b in zip(new, texts)] == [False] * 4 + [True]
+
+
+def test_different_values_get_different_pseudonyms(spark):
+    values = [f"token={i:08d}" for i in range(3000)] + [f"+1 (555) {i // 100:03d}-{i % 100:04d}" for i in range(3000)]
+    docs = spark.createDataFrame([(t,) for t in values], "text string")
+    assert docs.select(pseudonyms.pseudonymise(F.col("text"), "key")).distinct().count() == len(values)
+
+
+def test_a_session_without_a_key_gets_a_random_one(spark):
+    spark.conf.unset(pseudonyms.KEY_CONF)
+    first = pseudonyms.pseudonym_key(spark)
+    assert len(first) == 64 and pseudonyms.pseudonym_key(spark) == first
+    spark.conf.unset(pseudonyms.KEY_CONF)
+    assert pseudonyms.pseudonym_key(spark) != first
+
+
 def test_number_permutation_is_one_to_one(spark):
     new = spark.range(36524).select(pseudonyms.permuted_number(F.col("id"), 92, 397, "key").alias("n"))
     assert tuple(new.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()) == (36524, 0, 36523)

@@ -20,13 +20,14 @@ def many_files(spark):
 
 def test_tokens_keep_the_order_of_a_mixture_in_several_files(spark, many_files):
     rows = [(i, "big" if i % 5 else "small", "word " * (i * 37 % 4000)) for i in range(1500)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("position", F.lit("x"))
     chars = F.length("text")
-    mixture = mixing.interleave(docs, mixing.size_weights(docs, chars), chars)
-    places = {r.doc_id: (r.slot, r["rank"]) for r in mixture.select("doc.doc_id", "slot", "rank").collect()}
+    keyed = docs.select(F.col("doc_id").alias("own"), F.xxhash64("*").alias("doc_id"), "source", "text")
+    mixture = mixing.interleave(keyed, mixing.size_weights(docs, chars), chars)
+    places = {r.own: (r.slot, r["rank"], r.doc_id) for r in mixture.select("doc.own", "slot", "rank", "doc.doc_id").collect()}
 
     mixed = materialize(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
-    assert len(mixed.inputFiles()) > 3
+    assert len(mixed.inputFiles()) > 3 and mixed.columns == docs.columns
     tokens = materialize(corpus_pipeline.to_tokens(spark, mixed, ""), "tokens")
     found = [places[r.doc_id] for r in tokens.orderBy("position").select("doc_id").collect()]
     assert found == sorted(places.values())

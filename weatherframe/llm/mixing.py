@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from heapq import heapify, heappop, heappush
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ BLOCK_CHARS = 65_536
 CYCLE_SLOTS = 1000
 # Documents that one window sorts, on average, for a source with all rows.
 GROUP_ROWS = 500
+# Groups whose sizes one window adds up.
+SPAN_GROUPS = 4096
 # Target weights follow the sources' sizes to this power, which lifts small sources.
 SIZE_POWER = 0.5
 
@@ -38,12 +41,22 @@ def cycle_shares(weights: dict[str | None, float], slots: int = CYCLE_SLOTS) ->
 
 def cycle_order(shares: dict[str | None, int]) -> list[str | None]:
     """The source of every slot: the released block with the earliest deadline."""
-    slots, given, order = sum(shares.values()), dict.fromkeys(shares, 0), []
+    slots, names, order = sum(shares.values()), list(shares), []
+
+    def block(place: int, number: int) -> tuple[int, int, int, int]:
+        """Release, deadline and place of a source's block, and its number."""
+        share = shares[names[place]]
+        return number * slots // share, -(-(number + 1) * slots // share), place, number
+
+    waiting, released = [block(place, 0) for place in range(len(names))], []
+    heapify(waiting)
     for slot in range(slots):
-        released = [name for name, n in shares.items() if given[name] < n and given[name] * slots // n <= slot]
-        first = min(released, key=lambda name: -(-(given[name] + 1) * slots // shares[name]))
-        given[first] += 1
-        order.append(first)
+        while waiting and waiting[0][0] <= slot:
+            heappush(released, heappop(waiting)[1:])
+        _, place, number = heappop(released)
+        order.append(names[place])
+        if number + 1 < shares[names[place]]:
+            heappush(waiting, block(place, number + 1))
     return order
 
 
@@ -82,8 +95,17 @@ def interleave(docs: DataFrame, weights: dict[str | None, float], size: Column)
         F.col("doc_id").alias("tie"),
     )
     totals = placed.groupBy("name", "group").agg(F.sum("size").alias("total"))
-    earlier = Window.partitionBy("name").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("name", "group", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("ahead"))
+    totals = totals.withColumn("span", F.floor(F.col("group") / SPAN_GROUPS))
+    before = (Window.unboundedPreceding, -1)
+    spans = totals.groupBy("name", "span").agg(F.sum("total").alias("total"))
+    spans = spans.select(
+        "name", "span", F.sum("total").over(Window.partitionBy("name").orderBy("span").rowsBetween(*before)).alias("earlier")
+    )
+    in_span = Window.partitionBy("name", "span").orderBy("group").rowsBetween(*before)
+    totals = totals.withColumn("ahead", F.coalesce(F.sum("total").over(in_span), F.lit(0)))
+    totals = totals.join(spans, totals["name"].eqNullSafe(spans["name"]) & (totals["span"] == spans["span"])).select(
+        totals["name"], "group", (F.col("ahead") + F.coalesce("earlier", F.lit(0))).alias("ahead")
+    )
     within = Window.partitionBy("name", "group").orderBy("order", "tie").rowsBetween(Window.unboundedPreceding, -1)
     counted = placed.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     same = counted["name"].eqNullSafe(totals["name"]) & (counted["group"] == totals["group"])
@@ -98,6 +120,21 @@ def interleave(docs: DataFrame, weights: dict[str | None, float], size: Column)
     return counted.join(F.broadcast(cycle), met, "left").select("doc", slot.alias("slot"), "rank")
 
 
+def in_mixed_order(docs: DataFrame, size: Column, weights: dict[str | None, float] | None = None) -> DataFrame:
+    """The rows of ``docs``, as they were, in the order of the mixture; weights follow sizes if not given.
+
+    The order comes from sizes and sources alone, and rows find their place by a hash. So texts are
+    shuffled twice, to meet their place and to be sorted. Equal rows share a place.
+    """
+    sized = docs.select(F.xxhash64("*").alias("doc_id"), "source", size.alias("size"))
+    weights = weights or size_weights(sized, F.col("size"))
+    rows = sized.groupBy("doc_id").agg(F.first("source").alias("source"), F.sum("size").alias("size"))
+    places = interleave(rows, weights, F.col("size")).select(F.col("doc.doc_id").alias("key"), "slot", "rank")
+    placed = docs.select(F.struct("*").alias("doc"), F.xxhash64("*").alias("key"))
+    # The same join at every size of the table.
+    return placed.join(places.hint("merge"), "key").orderBy("slot", "rank", "key").select("doc.*")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a mixture that favours small sources."""
     sized = read_table(spark, tables_dir, "documents").select("doc_id", "source", F.length("text").alias("chars"))
