@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import as_multiset, make_line
-from weatherframe.operators import adjustment, aggregates, gaps, histograms, ingest, neighbours, seasons
+from weatherframe.operators import adjustment, aggregates, gaps, histograms, histories, ingest, neighbours, seasons
 
 LINES = "source string, byte_offset bigint, value string, file_modified timestamp"
 LANDED = dt.datetime(2024, 1, 1)
@@ -136,3 +136,36 @@ def test_summaries_of_later_batches_are_added_once(spark, scratch):
     assert stored.count() == 2
     expected = [(None, 300, 7.4, 34.9, 42.4), (1950, 100, 2.4, 4.9, 7.4), (1960, 200, 34.9, 39.9, 44.9)]
     assert as_multiset(histograms.quartiles_by_decade(stored).collect()) == as_multiset(expected)
+
+
+def at_place(text, latitude, longitude):
+    return text[:28] + latitude + longitude + text[41:]
+
+
+def test_a_station_that_returns_has_a_new_stay(spark):
+    stays = [("194912310000", "+10000"), ("195001010000", "+10000"), ("195003010000", "+20000"), ("195007010000", "+20000"), ("195101010000", "+10000"), ("195102010000", "+99999")]
+    lines = [at_place(make_line(when=when, temp="X0001"), latitude, "-001000") for when, latitude in stays * 2]
+    found = sorted((r.first_observed, r.last_observed, r.latitude) for r in histories.station_history(archive(spark, lines)).collect())
+    assert found == [
+        (dt.datetime(1949, 12, 31), dt.datetime(1950, 1, 1), 10_000),
+        (dt.datetime(1950, 3, 1), dt.datetime(1950, 7, 1), 20_000),
+        (dt.datetime(1951, 1, 1), dt.datetime(1951, 1, 1), 10_000),
+    ]
+
+
+def test_a_year_whose_only_reading_is_taken_back_is_revised_to_nothing(spark):
+    rows = [
+        ("f", 0, make_line(when="195001010000", temp="+0100"), dt.datetime(2024, 1, 31, 23)),
+        ("f", 0, make_line(when="195101010000", temp="+0200"), dt.datetime(2024, 3, 1)),
+        ("f", 0, make_line(when="195101010000", temp="+0200"), dt.datetime(2024, 4, 1)),
+    ]
+    found = histories.yearly_mean_revisions(ingest.ingest_observations(spark.createDataFrame(rows, LINES))).collect()
+    january, march = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    assert sorted(map(tuple, found)) == [(january, 1950, 1, 10.0, None), (march, 1950, 0, None, 10.0), (march, 1951, 1, 20.0, None)]
+
+
+def test_a_trend_ignores_seasons_and_an_outlier(spark):
+    rows = [("a", y, m, 10.0 * m + 0.1 * (y - 1950) + (50 if (y, m) == (1955, 3) else 0)) for y in range(1950, 1970) for m in (1, 3, 7) if y % 3 or m > 1]
+    months = spark.createDataFrame(rows + [("b", 1950, 1, 1.0)], "station_id string, year int, month int, mean_temperature double")
+    (row,) = seasons.station_temperature_trend(months).collect()
+    assert row.trend == pytest.approx(1.0) and (row.first_year, row.last_year) == (1950, 1969)

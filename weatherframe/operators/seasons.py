@@ -62,6 +62,36 @@ def unusual_days(observations: DataFrame) -> DataFrame:
     )
 
 
+def station_temperature_trend(months: DataFrame) -> DataFrame:
+    """The median change of a station's monthly means, in degrees per decade.
+
+    ``months`` has ``station_id, year, month, mean_temperature``. Returns ``station_id, pairs, trend,
+    first_year, last_year``. Only equal calendar months of different years are compared, so neither
+    outliers nor seasons without data bend the trend. A calendar month has one value a year, which
+    bounds its pairs.
+    """
+    year = F.struct("year", F.col("mean_temperature").alias("mean"))
+    same = months.groupBy("station_id", "month").agg(F.sort_array(F.collect_list(year)).alias("years"))
+
+    def slopes_from(a):
+        later = F.filter("years", lambda b: b["year"] > a["year"])
+        return F.transform(later, lambda b: (b["mean"] - a["mean"]) / (b["year"] - a["year"]))
+
+    slopes = same.where(F.size("years") > 1).select(
+        "station_id",
+        F.flatten(F.transform("years", slopes_from)).alias("slopes"),
+        F.col("years")[0]["year"].alias("first"),
+        F.element_at("years", -1)["year"].alias("last"),
+    )
+    stations = slopes.groupBy("station_id").agg(
+        F.sort_array(F.flatten(F.collect_list("slopes"))).alias("slopes"), F.min("first").alias("first_year"), F.max("last").alias("last_year")
+    )
+    middle = F.element_at("slopes", F.ceil(F.size("slopes") / 2).cast("int"))
+    return stations.select(
+        "station_id", F.size("slopes").cast("bigint").alias("pairs"), (middle * 10).alias("trend"), "first_year", "last_year"
+    )
+
+
 def segments(values: np.ndarray, least: float = CUT_ABOVE) -> list[tuple[int, int]]:
     """Parts of a series, as first and end position, that hold no further shift of its level.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe import session
-from weatherframe.operators import adjustment, aggregates, gaps, histograms, ingest, neighbours, seasons
+from weatherframe.operators import adjustment, aggregates, gaps, histograms, histories, ingest, neighbours, seasons
 from weatherframe.plans.observations import PARSED_LINES_SQL
 from weatherframe.plans.statistics import valid_observations
 from weatherframe.sources import tables
@@ -137,3 +137,61 @@ def quartiles_from_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     for wave in waves:
         summaries = histograms.add_summaries(valid.where(wave), path)
     return histograms.quartiles_by_decade(summaries)
+
+
+STATION_TEMPERATURE_TREND_SQL = f"""WITH {PARSED_LINES_SQL},
+months AS (
+  SELECT station_id, year(observed_at) AS year, month(observed_at) AS month, sum(temp_tenths) / (10.0::DOUBLE * count(*)) AS t
+  FROM parsed WHERE status = 'valid' AND observed_at IS NOT NULL GROUP BY ALL),
+trends AS (
+  SELECT a.station_id, count(*) AS pairs, list_sort(list((b.t - a.t) / (b.year - a.year))) AS slopes,
+         min(a.year)::INTEGER AS first_year, max(b.year)::INTEGER AS last_year
+  FROM months a JOIN months b ON a.station_id = b.station_id AND a.month = b.month AND a.year < b.year GROUP BY ALL)
+SELECT station_id, pairs, slopes[(pairs + 1) // 2] * 10, first_year, last_year FROM trends"""
+
+
+def station_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each station warms or cools, in degrees per decade."""
+    return seasons.station_temperature_trend(aggregates.mean_by_station_month(valid_observations(spark, tables_dir)))
+
+
+STATION_HISTORY_SQL = f"""WITH {PARSED_LINES_SQL},
+placed AS (
+  SELECT DISTINCT station_id, observed_at AS seen, try_cast(substring(value, 29, 6) AS INTEGER) AS latitude,
+         try_cast(substring(value, 35, 7) AS INTEGER) AS longitude
+  FROM parsed WHERE observed_at IS NOT NULL AND regexp_full_match(substring(value, 29, 6), '[+-][0-9]{{5}}')
+    AND regexp_full_match(substring(value, 35, 7), '[+-][0-9]{{6}}')),
+steps AS (
+  SELECT *, (latitude, longitude) IS DISTINCT FROM lag((latitude, longitude)) OVER lines AS moved
+  FROM placed WHERE abs(latitude) <= 90000 AND abs(longitude) <= 180000
+  WINDOW lines AS (PARTITION BY station_id ORDER BY seen, latitude, longitude)),
+stays AS (
+  SELECT *, sum(moved::INTEGER) OVER (PARTITION BY station_id ORDER BY seen, latitude, longitude) AS stay FROM steps)
+SELECT station_id, any_value(latitude), any_value(longitude), min(seen), max(seen) FROM stays GROUP BY station_id, stay"""
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station catalogue: where each station stood, and from when to when."""
+    return histories.station_history(tables.observation_lines(spark, tables_dir))
+
+
+YEARLY_MEAN_REVISIONS_SQL = f"""WITH {PARSED_LINES_SQL},
+releases AS (SELECT DISTINCT date_trunc('month', file_modified)::DATE AS release_month FROM parsed),
+newest AS (
+  SELECT release_month, year, temp_tenths, status FROM releases
+  JOIN parsed ON date_trunc('month', file_modified)::DATE <= release_month
+  QUALIFY row_number() OVER (PARTITION BY release_month, source, byte_offset ORDER BY file_modified DESC) = 1),
+states AS (
+  SELECT release_month, year, count(n.year) AS n, coalesce(sum(temp_tenths), 0) AS s
+  FROM (SELECT release_month, year FROM releases, (SELECT DISTINCT year FROM newest WHERE status = 'valid'))
+  LEFT JOIN (SELECT * FROM newest WHERE status = 'valid') n USING (release_month, year) GROUP BY ALL),
+steps AS (
+  SELECT *, lag(n, 1, 0) OVER months AS old_n, lag(s, 1, 0) OVER months AS old_s FROM states
+  WINDOW months AS (PARTITION BY year ORDER BY release_month))
+SELECT release_month, year, n, CASE WHEN n > 0 THEN s::DOUBLE / (10 * n) END, CASE WHEN old_n > 0 THEN old_s::DOUBLE / (10 * old_n) END
+FROM steps WHERE n <> old_n OR s <> old_s"""
+
+
+def yearly_mean_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and how each yearly mean changed as files landed late or were corrected."""
+    return histories.yearly_mean_revisions(ingest.ingest_observations(tables.observation_lines(spark, tables_dir)))

@@ -9,6 +9,8 @@ constants state the same rows in SQL.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,28 @@ def distinct_readings_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_weather_records(records, session.fresh_path(spark, "distinct_readings"))
 
 
+# An export with one row per station and temperature: the year takes no part in sorting and grouping.
+STATION_TEMPERATURE_SCHEMA = Path(__file__).with_name("station_temperature.avsc")
+
+DISTINCT_READINGS_BY_SCHEMA_SQL = _with_parsed(
+    f"SELECT stationId, temperature, min(year) AS year FROM ({_VALID_RECORDS}) GROUP BY stationId, temperature"
+)
+
+
+def distinct_readings_by_schema(
+    spark: SparkSession, tables_dir: str, schema_path: str | Path = STATION_TEMPERATURE_SCHEMA
+) -> DataFrame:
+    """Export distinct valid readings under an Avro schema file.
+
+    The orders of its fields decide how rows are sorted and which are distinct. A field
+    that is ignored takes its smallest value.
+    """
+    schema = Path(schema_path).read_text(encoding="utf-8")
+    path = session.fresh_path(spark, "readings_by_schema")
+    avro.write_weather_records(aggregates.distinct_readings(valid_observations(spark, tables_dir)), path, schema)
+    return avro.read_avro(spark, path)
+
+
 DEDUPE_RECORD_EXPORTS_SQL = (
     "SELECT stationId, CASE WHEN temperature = 0 THEN 0.0::FLOAT ELSE temperature END"
     " AS temperature, year, count(*) AS copies FROM record_exports"

@@ -19,7 +19,6 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 WEATHER_RECORD_SCHEMA = """{
   "type": "record",
   "name": "WeatherRecord",
-  "doc": "A weather reading.",
   "fields": [
     {"name": "stationId", "type": "string", "order": "ascending"},
     {"name": "temperature", "type": "float", "order": "descending"},
@@ -31,7 +30,6 @@ WEATHER_RECORD_SCHEMA = """{
 PEAK_KEY_SCHEMA = """{
   "type": "record",
   "name": "WeatherRecord",
-  "doc": "A weather reading.",
   "fields": [
     {"name": "year", "type": ["string", "null"], "order": "descending"},
     {"name": "temperature", "type": ["float", "null"], "order": "descending"}
