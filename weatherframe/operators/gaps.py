@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
+from weatherframe.session import materialize
 
 LINE = ("source", "byte_offset", "file_modified")
 
@@ -20,16 +21,19 @@ def fill_missing(observations: DataFrame) -> DataFrame:
     A station may hold a large part of the archive, so its readings are ordered month by month. What
     the months before and after know last and first comes from a small table of months.
     """
-    timed = observations.where(F.col("observed_at").isNotNull())
+    gap = F.col("status") == fields.MISSING
+    # Copies of a reading count once, and only missing ones keep their line. Stored, so that the archive is parsed once.
+    timed = observations.where(F.col("observed_at").isNotNull() & F.col("status").isin(fields.VALID, fields.MISSING)).select(
+        "station_id", "observed_at", F.when(~gap, F.col("temp_tenths")).alias("temp_tenths"), *[F.when(gap, F.col(c)).alias(c) for c in LINE]
+    )
+    timed = materialize(timed.distinct(), "timed-readings")
     known = (
-        timed.where(F.col("status") == fields.VALID)
-        .select("station_id", "observed_at", "temp_tenths")
-        .distinct()
+        timed.where(F.col("temp_tenths").isNotNull())
         .groupBy("station_id", "observed_at")
         .agg((F.avg("temp_tenths") / 10).alias("t"))
         .select("station_id", "observed_at", F.struct(F.col("observed_at").alias("at"), "t").alias("known"))
     )
-    missing = timed.where(F.col("status") == fields.MISSING).select(*LINE, "station_id", "observed_at").distinct()
+    missing = timed.where(F.col("temp_tenths").isNull()).drop("temp_tenths")
     rows = known.unionByName(missing, allowMissingColumns=True)
     rows = rows.withColumn("month", F.year("observed_at") * 12 + F.month("observed_at"))
 
