@@ -166,8 +166,27 @@ def piece_cache(content: bytes) -> PieceCache:
 
 
 @lru_cache(maxsize=2)
-def _tokens(content: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(content).items()}
+def _tokens(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens in a row, and where each id's token begins and how long it is."""
+    tokens = {rank: token for token, rank in parse_ranks(content).items()}
+    lengths = np.zeros(max(tokens) + 1, np.int64)
+    lengths[list(tokens)] = [len(token) for token in tokens.values()]
+    data = b"".join(tokens[rank] for rank in sorted(tokens))
+    return np.frombuffer(data, np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
+def decoded(ids: np.ndarray, content: bytes) -> bytes:
+    """The bytes that ids of a rank file's tokens stand for, put together from parts of a long text."""
+    data, starts, lengths = _tokens(content)
+    parts = []
+    for at in range(0, len(ids), CHUNK_CHARS):
+        some = ids[at : at + CHUNK_CHARS]
+        length = lengths[some]
+        if some.min() < 0 or not length.all():
+            raise ValueError("an id has no token in the vocabulary")
+        ends = np.cumsum(length)
+        parts.append(data[np.arange(ends[-1]) + np.repeat(starts[some] - ends + length, length)].tobytes())
+    return b"".join(parts)
 
 
 def encoded_pieces(texts: list[str], cache: PieceCache) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -214,7 +233,8 @@ def encode(text: Column, ranks: Broadcast) -> Column:
         cache = piece_cache(ranks.value)
         return _lists([b"".join(p) for _, p in encoded_pieces([t or "" for t in texts.to_pylist()], cache)])
 
-    return ids(text)
+    # Otherwise Spark would encode a text once for every use of its ids.
+    return ids.asNondeterministic()(text)
 
 
 def encode_with_offsets(text: Column, ranks: Broadcast) -> Column:
@@ -232,7 +252,7 @@ def encode_with_offsets(text: Column, ranks: Broadcast) -> Column:
             tokens.append(np.cumsum([0, *[len(f) // 4 for f in found]]).astype(np.int32).tobytes())
         return pa.StructArray.from_arrays([_lists(ids), _lists(chars), _lists(tokens)], ["ids", "chars", "tokens"])
 
-    return pieces(text)
+    return pieces.asNondeterministic()(text)
 
 
 def decode_span(encoded: Column, start: Column, end: Column, ranks: Broadcast) -> Column:
@@ -265,8 +285,7 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
 
     @F.arrow_udf("binary")
     def contents(rows: pa.Array) -> pa.Array:
-        tokens = _tokens(ranks.value)
-        return pa.array([b"".join(map(tokens.__getitem__, row.tolist())) for row in _rows(rows)], pa.binary())
+        return pa.array([decoded(row, ranks.value) for row in _rows(rows)], pa.binary())
 
     return contents(ids)
 
