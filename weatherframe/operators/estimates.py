@@ -1,9 +1,7 @@
 """Approximate and robust statistics over valid readings.
 
-* Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-  which merge map-side and shuffle a fixed-size state per group. Groups
-  whose estimate is small are then counted exactly, so small counts are
-  never approximate.
+* Distinct counts use theta sketches, which merge map-side, shuffle a
+  fixed-size state per group and are exact for small groups.
 * Quartiles use ``percentile_approx`` (a mergeable quantile summary); every
   returned value is a value of the group.
 * Sigma clipping works on per-group histograms of the integer tenths, whose
