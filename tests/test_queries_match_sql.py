@@ -12,7 +12,7 @@ import pytest
 
 from conftest import as_multiset, duckdb_rows
 
-PLAN_MODULES = ("observations", "statistics", "profiling", "summaries", "exports", "reports", "estimates", "comparisons")
+PLAN_MODULES = ("observations", "statistics", "profiling", "summaries", "exports", "reports", "estimates", "comparisons", "repacking")
 
 
 def _jobs_with_sql():
