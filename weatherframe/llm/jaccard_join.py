@@ -36,6 +36,11 @@ from weatherframe.sources.tables import read_table
 
 # Sets of a circle that are compared at once: two blocks of this many.
 BLOCK_SETS = 200
+# Lists of rare shingles go by the upper 48 bits of the hash, which shuffle smaller. Where two shingles
+# share those, their lists are read as one: that adds candidates and loses none.
+LIST_SHIFT = np.uint64(16)
+# Bits a shingle in the bitmaps of candidates, whose whole sets take 64.
+FINE_BITS = 4
 # Candidate documents (16 bytes each) that are sent to every task at most.
 BROADCAST_IDS = 1_000_000
 # A shingle is common from this share of the documents on; at most so many times the mean set
@@ -65,9 +70,9 @@ def set_key(shingles: np.ndarray) -> int:
     return int((shingles * (shingles >> np.uint64(7) | np.uint64(1))).sum().astype(np.int64))
 
 
-def parity_bits(shingles: np.ndarray) -> bytes:
-    """Per remainder of the hashes whether an odd number of shingles has it; a bit a shingle or more."""
-    size = max(64, 1 << (len(shingles) - 1).bit_length())
+def parity_bits(shingles: np.ndarray, bits_each: int = 1) -> bytes:
+    """Per remainder of the hashes whether an odd number of shingles has it; ``bits_each`` a shingle or more."""
+    size = max(64, 1 << (len(shingles) * bits_each - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -119,7 +124,7 @@ def _index_sets(docs: DataFrame, size: int, percent: int, common: np.ndarray) ->
                 at = np.searchsorted(known.value, shingles)
                 late = known.value[np.minimum(at, len(known.value) - 1)] == shingles
                 wanted = prefix_size(len(shingles), percent)
-                rare.append(shingles[~late][:wanted].view(np.int64))
+                rare.append((shingles[~late][:wanted] >> LIST_SHIFT).view(np.int64))
                 frequent.append(shingles[late][: wanted - len(rare[-1])].view(np.int64))
                 bits.append(parity_bits(shingles))
             yield pa.record_batch(
@@ -209,8 +214,10 @@ def _differences_allowed(sizes: np.ndarray, other: int, percent: int) -> np.ndar
     return both - 2 * -(-percent * both // (100 + percent))
 
 
-def _possible(sizes: np.ndarray, home: np.ndarray, bits: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets have a partner as far as sizes and parity bits tell; two guests are none."""
+def _possible(
+    sizes: np.ndarray, home: np.ndarray, bits: list[np.ndarray], group: np.ndarray, percent: int
+) -> np.ndarray:
+    """Which sets have a partner in another group as far as sizes and parity bits tell; two guests are none."""
     width = min(len(b) for b in bits)
     folded = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width), axis=0) for b in bits])
     folded = folded.view(np.uint64)
@@ -218,22 +225,27 @@ def _possible(sizes: np.ndarray, home: np.ndarray, bits: list[np.ndarray], perce
     for i in range(len(sizes) - 1):
         apart = np.bitwise_count(folded[i + 1 :] ^ folded[i]).sum(axis=1, dtype=np.int64)
         near = apart <= _differences_allowed(sizes[i + 1 :], sizes[i], percent)
-        near &= home[i + 1 :] | home[i]
+        near &= (home[i + 1 :] | home[i]) & (group[i + 1 :] != group[i])
         alive[i] |= near.any()
         alive[i + 1 :] |= near
     return alive
 
 
 def _candidates(blocks: DataFrame, percent: int) -> DataFrame:
+    """Members of blocks (with ``bits`` and ``group``) that may have a link to another group."""
+
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds = batch.column("members").offsets.to_numpy() - batch.column("members").offsets[0].as_py()
-            keys, sizes, home, bits = batch.column("members").flatten().flatten()
+            keys, sizes, home, bits, group = batch.column("members").flatten().flatten()
+            group = group.to_numpy()
             counts, at_home = sizes.to_numpy(), home.to_numpy(zero_copy_only=False)
             bits = [np.frombuffer(b, np.uint8) for b in bits.to_pylist()]
             alive = np.zeros(len(counts), bool)
             for low, high in zip(bounds, bounds[1:]):
-                alive[low:high] = _possible(counts[low:high], at_home[low:high], bits[low:high], percent)
+                alive[low:high] = _possible(
+                    counts[low:high], at_home[low:high], bits[low:high], group[low:high], percent
+                )
             row = np.repeat(np.arange(len(batch)), np.diff(bounds))[alive]
             places = [batch.column(name).take(row) for name in ("circle", "band")]
             members = [column.filter(pa.array(alive)) for column in (keys, sizes, home)]
@@ -302,25 +314,35 @@ def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, part in chunks(utf8(batch.column(1))):
-                packed = [s.tobytes() for s in shingle_sets(part, size)]
+                sets = list(shingle_sets(part, size))
+                packed = pa.array([s.tobytes() for s in sets], pa.binary())
+                bits = pa.array([parity_bits(s, FINE_BITS) for s in sets], pa.binary())
                 yield pa.record_batch(
-                    [batch.column(0).slice(at, len(part)), pa.array(packed, pa.binary())], ["set", "shingles"]
+                    [batch.column(0).slice(at, len(part)), packed, bits], ["set", "shingles", "bits"]
                 )
 
-    return docs.mapInArrow(pack, "set long, shingles binary")
+    return docs.mapInArrow(pack, "set long, shingles binary, bits binary")
 
 
-def _connected(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+def _connected(members: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """``node, root`` for every set with a link.
 
-    Each set first meets only the smallest of its circles, which connects most groups. Other circles
-    follow where that left members apart.
+    The fine bitmaps of ``whole`` (``set, shingles, bits``) leave few members without a link. Each set first
+    meets only the smallest of its circles, which connects most groups. In the other circles, only
+    members that may have a link to another group meet.
     """
+    shingles, bits = whole.select("set", "shingles"), whole.select("set", "bits")
+    alone = bits.withColumn("group", F.col("set"))
+    members = materialize(_candidates(_blocks(members, alone, FINE_BITS / 4), percent), "close-sets")
     smallest = members.groupBy("set").agg(F.min("circle").alias("circle"))
     first = members.join(smallest, ["set", "circle"], "left_semi")
-    roots = connected_components(_links(_blocks(first, contents, 8), percent))
+    roots = connected_components(_links(_blocks(first, shingles, 8), percent))
     roots = materialize(roots, "first-groups")
-    more = _links(_blocks(members, contents, 8, roots), percent)
+    grouped = bits.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
+        "set", "bits", F.coalesce("root", "set").alias("group")
+    )
+    apart = materialize(_candidates(_blocks(members, grouped, FINE_BITS / 4, roots), percent), "sets-apart")
+    more = _links(_blocks(apart, shingles, 8, roots), percent)
     return connected_components(more.union(roots.select("node", "root")))
 
 
@@ -347,7 +369,8 @@ def near_duplicate_groups(
     sets = indexed.drop("rare", "common").join(classes.select(F.col("holder").alias("doc")), "doc", "left_semi")
 
     circles = materialize(_circles(indexed, sets, percent), "circles")
-    alive = materialize(_candidates(_blocks(circles, sets.select("set", "bits"), 1 / 4), percent), "candidates")
+    alone = sets.select("set", "bits", F.col("set").alias("group"))
+    alive = materialize(_candidates(_blocks(circles, alone, 1 / 4), percent), "candidates")
     wanted = materialize(classes.drop("holder").join(alive.select("set"), "set", "left_semi"), "candidate-documents")
     # Where the list of candidates is short, every task gets it and no text is shuffled.
     short = wanted.count() <= BROADCAST_IDS
