@@ -54,6 +54,18 @@ def test_batch_jobs_stay_in_the_jvm(spark, tables, job):
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_distinct_lines_are_told_apart_without_shuffling_texts(spark, tables):
+    plan = plan_text(statistics.mean_by_year_distinct_lines(spark, tables))
+    assert "hashpartitioning(year" in plan and "hashpartitioning(value" not in plan
+
+
+@pytest.mark.parametrize("job", [profiling.duplicate_lines, profiling.file_corrections])
+def test_only_texts_that_may_count_are_shuffled(spark, tables, job):
+    plan = plan_text(job(spark, tables))
+    # The innermost step comes last: texts meet the short list before their first exchange.
+    assert plan.rindex("LeftSemi") > plan.rindex("hashpartitioning(")
+
+
 def test_station_report_lines_never_collect_readings(spark, tables):
     from weatherframe.operators import reports as report_ops
     from weatherframe.plans.statistics import valid_observations

@@ -43,11 +43,17 @@ def file_quality_report(observations: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line texts held by two or more rows, with how many copies, files and versions.
 
-    Three hash aggregates, each with a map-side partial step: per version,
-    then per file, then per text. A text repeated across a large part of
-    the archive (an empty line, say) is spread over tasks by its file in
-    the first two steps and collapsed on every mapper in the last.
+    Most texts occur once, so hashes are counted first and only texts whose
+    hash recurs are shuffled. Those go through three hash aggregates, each
+    with a map-side partial step: per version, then per file, then per text.
+    A text repeated across a large part of the archive (an empty line, say)
+    is spread over tasks by its file in the first two steps and collapsed on
+    every mapper in the last.
     """
+    hashed = lines.select("value", *VERSION, F.xxhash64("value").alias("_hash"))
+    recurring = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_c")).where("_c >= 2").select("_hash")
+    # Stored, so that Spark knows its size before it plans the join: a short list is sent to every task.
+    lines = hashed.join(materialize(recurring, "recurring-lines"), "_hash", "left_semi")
     per_version = lines.groupBy("value", *VERSION).agg(F.count(F.lit(1)).alias("_c"))
     per_file = per_version.groupBy("value", "source").agg(
         F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_v")
@@ -157,11 +163,15 @@ def backfilled_years(observations: DataFrame) -> DataFrame:
 def file_corrections(lines: DataFrame) -> DataFrame:
     """Lines whose text changed between consecutive versions of their file.
 
-    Copies (identical rows) are removed first by a hash aggregate with a
-    map-side partial step, then each (source, byte_offset) orders its
-    versions; the window groups are as small as the number of versions of
-    one line.
+    Only files with two versions or more are read further, so the texts of
+    all others are never shuffled. Copies (identical rows) are removed by a
+    hash aggregate with a map-side partial step, then each (source,
+    byte_offset) orders its versions; the window groups are as small as the
+    number of versions of one line.
     """
+    landed = lines.groupBy("source").agg(F.min("file_modified").alias("first"), F.max("file_modified").alias("last"))
+    delivered_again = materialize(landed.where("first < last").select("source"), "files-delivered-again")
+    lines = lines.join(delivered_again, "source", "left_semi")
     versions = lines.select(*LINE, "value").distinct()
     by_time = Window.partitionBy("source", "byte_offset").orderBy("file_modified")
     paired = versions.select(

@@ -8,6 +8,7 @@ lines, parses them, applies a validity policy and aggregates. The
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
 from weatherframe.operators import aggregates, ingest, policies
@@ -162,14 +163,17 @@ def mean_by_year_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFra
     """Yearly mean counting each distinct line text once.
 
     Status depends on the text alone, so valid lines are selected before
-    the de-duplication and only they are shuffled.
+    the de-duplication. Two 64-bit hashes stand for a text there, so that
+    no text is shuffled.
     """
     lines = tables.observation_lines(spark, tables_dir)
-    distinct_valid = lines.where(fields.status("value") == fields.VALID).select("value").distinct()
-    readings = distinct_valid.select(
-        fields.year().alias("year"), fields.temp_tenths().alias("temp_tenths")
+    readings = lines.where(fields.status("value") == fields.VALID).select(
+        fields.year().alias("year"),
+        fields.temp_tenths().alias("temp_tenths"),
+        F.xxhash64("value").alias("hash"),
+        F.xxhash64(F.lit("second"), "value").alias("second_hash"),
     )
-    return aggregates.mean_by(readings, "year")
+    return aggregates.mean_by(readings.distinct(), "year")
 
 
 STATION_YEAR_COVERAGE_SQL = _with_parsed(

@@ -68,7 +68,8 @@ def landing_date() -> Column:
 def _append_new_lines(table_path: str):
     """A ``foreachBatch`` writer that appends only lines the table lacks.
 
-    Copies inside the micro-batch are removed first. Lines already stored
+    Copies inside the micro-batch are removed once parsed, when they are
+    smaller than their texts. Lines already stored
     are found by an anti-join with the stored keys, read only where they can
     be: the table is partitioned by landing date (the UTC date of
     ``file_modified``), so the lookup reads three columns of the partitions
@@ -79,10 +80,9 @@ def _append_new_lines(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Copies of a line are identical rows, so a hash distinct removes them.
-        lines = batch.select("source", "byte_offset", "value", "file_modified").distinct()
-        typed = ingest.ingest_observations(lines).select(
+        typed = ingest.ingest_observations(batch).select(
             *INGESTED_COLUMNS, landing_date().alias("landed_date")
-        )
+        ).distinct()
         if paths.path_exists(spark, table_path):
             landed = batch.select(landing_date().alias("d")).distinct()
             dates = [r.d for r in landed.collect()]
