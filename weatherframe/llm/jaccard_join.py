@@ -10,7 +10,8 @@ groups. The join finds every link that a group needs, in four steps:
 2. *Skipping by position.* Circles are cut by set size, and large ones into
    blocks. Only blocks whose sizes allow a link meet.
 3. *Bitmaps.* One parity bit a shingle gives a lower bound on how many shingles
-   two sets don't share. It leaves the few sets that may have a partner.
+   two sets don't share. It leaves the few sets that may have a partner, and finer
+   bitmaps of those leave fewer still.
 4. *Derived answers.* For those the overlaps are counted. The overlaps of a set
    with all others follow from those of a similar, answered set by the lists of
    the shingles in which the two differ.
