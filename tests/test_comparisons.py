@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
@@ -126,6 +127,29 @@ def test_neighbours_across_the_date_line_and_at_a_pole(spark):
     assert {("5", "6"), ("6", "7")} <= {(r.station_id, r.other.station_id) for r in wider.collect()}
 
 
+def test_neighbours_equal_comparing_all_sites_of_a_day(spark):
+    draw = random.Random(7)
+    centres = [(draw.randint(-86_000, 86_000), draw.randint(-175_000, 175_000)) for _ in range(60)]
+    rows = [
+        (str(i % 290), lat + draw.randint(-4_000, 4_000), lon + draw.randint(-5_000, 5_000), i % 2)
+        for i, (lat, lon) in enumerate(centres * 5)
+    ]
+
+    def km(a, b):
+        (lat, lon), (la, lo) = ([math.radians(x / 1000) for x in row[1:3]] for row in (a, b))
+        part = math.sin((la - lat) / 2) ** 2 + math.cos(lat) * math.cos(la) * math.sin((lo - lon) / 2) ** 2
+        return 2 * neighbours.EARTH_KM * math.asin(math.sqrt(part))
+
+    days = spark.createDataFrame(rows, "station_id string, latitude int, longitude int, day int")
+    found = neighbours.near_sites(days, same=("day",), how="left").collect()
+    expected = []
+    for row in rows:
+        near = [other for other in rows if row[0] != other[0] and row[3] == other[3] and km(row, other) <= 500]
+        expected += [(row, other) for other in near or [None]]
+    assert sum(other is None for _, other in expected) > 5 and len(expected) > 400
+    assert as_multiset((tuple(r)[:4], r.other) for r in found) == as_multiset(expected)
+
+
 def test_summaries_of_later_batches_are_added_once(spark, scratch):
     first = archive(spark, [make_line(temp=tenths(t)) for t in range(100)], "/in/b1/f")
     later = archive(spark, [make_line(when="196001010000", temp=tenths(t)) for t in range(300, 500)], "/in/b2/f")

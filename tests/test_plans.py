@@ -9,7 +9,7 @@ import pytest
 
 from conftest import make_line
 
-from weatherframe.plans import exports, observations, profiling, statistics
+from weatherframe.plans import comparisons, exports, observations, profiling, statistics
 from weatherframe.sources import bucketed
 
 
@@ -66,6 +66,12 @@ def test_only_texts_that_may_count_are_shuffled(spark, tables, job):
     assert plan.rindex("LeftSemi") > plan.rindex("hashpartitioning(")
 
 
+def test_days_are_compared_with_neighbours_without_shuffling_pairs(spark, tables):
+    plan = plan_text(comparisons.compare_with_neighbours(spark, tables))
+    # The innermost step comes last: once days have met their neighbours, nothing is shuffled.
+    assert "Exchange" not in plan[: plan.rindex("Join")]
+
+
 def test_station_report_lines_never_collect_readings(spark, tables):
     from weatherframe.operators import reports as report_ops
     from weatherframe.plans.statistics import valid_observations

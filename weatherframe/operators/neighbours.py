@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
@@ -14,6 +14,7 @@ from weatherframe.session import materialize
 EARTH_KM = 6371
 NEAR_KM = 500
 SITE = ["station_id", "latitude", "longitude"]
+CUBE = ["x", "y", "z"]
 
 
 def site_days(lines: DataFrame) -> DataFrame:
@@ -28,49 +29,55 @@ def site_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def near_sites(sites: DataFrame, within_km: float = NEAR_KM) -> DataFrame:
-    """Each site with the sites of other stations within a distance, in ``other``.
+def near_sites(sites: DataFrame, within_km: float = NEAR_KM, same: tuple[str, ...] = (), how: str = "inner") -> DataFrame:
+    """Each row with every row of another station within a distance, in ``other``.
 
-    Sites are points on a ball cut into cubes as wide as the distance, straight through the ball, so
-    neighbours lie in the same cube or in one next to it, also at the poles and across the date line.
+    Only rows that agree in the columns ``same`` meet. With ``how="left"`` rows that meet none stay, too.
+
+    Sites are points on a ball cut into cubes, straight through the ball, so the poles and the date line
+    need no care. A row is compared within its own cube ``x, y, z``, to which rows of other cubes are
+    copied if they lie within the distance of it. Cubes are eight times as wide as the distance, so that
+    few rows are copied. All that a row meets is in one partition: grouping by ``same``, the cube and
+    more needs no further shuffle.
     """
-    width = 2 * math.sin(within_km / (2 * EARTH_KM))
+    reach = 2 * math.sin(within_km / (2 * EARTH_KM))
     lat, lon = (F.radians(F.col(name) / 1000) for name in ("latitude", "longitude"))
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    cubes = sites.select(F.struct(*SITE, lat.alias("lat"), lon.alias("lon")).alias("site"), *[F.floor(a / width).alias(n) for n, a in axes.items()])
-    others = cubes.withColumnRenamed("site", "other")
-    for name in axes:
-        others = others.withColumn(name, F.explode(F.array(*[F.col(name) + step for step in (-1, 0, 1)])))
-
-    def half(angle: str) -> Column:
-        return F.pow(F.sin((F.col(f"other.{angle}") - F.col(f"site.{angle}")) / 2), 2)
-
-    part = half("lat") + F.cos("site.lat") * F.cos("other.lat") * half("lon")
-    apart = 2 * EARTH_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
-    met = cubes.join(others, list(axes)).where("site.station_id <> other.station_id").where(apart <= within_km)
-    return met.select(*[f"site.{c}" for c in SITE], F.struct(*[f"other.{c}" for c in SITE]).alias("other"))
+    point = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    own, others = sites, sites
+    for name, at in zip(CUBE, point):
+        first, last = (F.floor((at + step) / (8 * reach)) for step in (-reach, reach))
+        own = own.withColumn(name, F.floor(at / (8 * reach)))
+        others = others.withColumn(name, F.explode(F.sequence(first, last)))
+    # Points follow from positions, so they are computed after the shuffle instead of going through it.
+    keys = [*same, *CUBE]
+    own, others = (rows.repartition(*keys).withColumn("point", F.array(*point)) for rows in (own, others))
+    others = others.select(*[F.col(k).alias(f"other_{k}") for k in keys], F.col("point").alias("other_point"), F.struct(*sites.columns).alias("other"))
+    apart = [F.col("point")[i] - F.col("other_point")[i] for i in range(3)]
+    near = sum(a * a for a in apart) <= reach**2
+    for key in keys:
+        near = (F.col(key) == F.col(f"other_{key}")) & near
+    met = own.join(others, near & (F.col("station_id") != F.col("other.station_id")), how)
+    return met.select(*sites.columns, *CUBE, "other")
 
 
 def compare_with_neighbours(lines: DataFrame, within_km: float = NEAR_KM) -> DataFrame:
     """How far each site's days depart from its station's usual month, and its neighbours' days too.
 
     Returns ``station_id, latitude, longitude, day, departure, neighbours, neighbour_departure``. A site
-    is a station at one position. Readings are reduced to days first; the archive is read once.
+    is a station at one position. Readings are reduced to days first; the archive is read once. Sites
+    meet day by day, and what they meet is summed up where it is found: the days are shuffled, not the
+    pairs, whose number grows with the square of the stations.
     """
-    days = materialize(site_days(lines), "site-days").withColumn("month", F.month("day"))
-    usual = days.groupBy("station_id", "month").agg((F.sum("sum_tenths") / F.sum("n")).alias("usual"))
-    days = days.join(usual, ["station_id", "month"]).select(
-        *SITE, "day", "n", ((F.col("sum_tenths") - F.col("n") * F.col("usual")) / 10).alias("departed")
-    )
-    pairs = near_sites(days.select(*SITE).distinct(), within_km)
-    of_others = days.select(F.struct(*SITE).alias("other"), "day", "n", "departed")
-    around = pairs.join(of_others, "other").groupBy(*SITE, "day").agg(
-        F.count("*").alias("neighbours"), (F.sum("departed") / F.sum("n")).alias("neighbour_departure")
-    )
-    return days.join(around, [*SITE, "day"], "left").select(
+    month = Window.partitionBy("station_id", F.month("day"))
+    usual = F.sum("sum_tenths").over(month) / F.sum("n").over(month)
+    days = site_days(lines).select(*SITE, "day", "n", ((F.col("sum_tenths") - F.col("n") * usual) / 10).alias("departed"))
+    met = near_sites(materialize(days, "site-days"), within_km, same=("day",), how="left")
+    return met.groupBy(*SITE, "day", *CUBE, "n", "departed").agg(
+        F.count("other.n").alias("neighbours"), (F.sum("other.departed") / F.sum("other.n")).alias("neighbour_departure")
+    ).select(
         *SITE,
         "day",
         (F.col("departed") / F.col("n")).alias("departure"),
-        F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"),
+        "neighbours",
         "neighbour_departure",
     )
