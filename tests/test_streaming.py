@@ -164,3 +164,33 @@ def test_a_batch_that_runs_again_counts_once(spark, scratch):
     assert as_multiset(changes.collect()) == as_multiset(
         [(1950, "000001-99999", 100, -1), (1950, "000001-99999", 260, 1), (1950, "000003-99999", 250, 1)]
     )
+
+
+def test_only_files_that_came_again_have_earlier_lines_read(spark, scratch):
+    def batch(*sources):
+        line = make_line(when="195001010000", temp="+0100")
+        return spark.createDataFrame([(s, 0, line, dt.datetime(2024, 1, 1)) for s in sources], LINES)
+
+    path = f"{scratch}/lines"
+    corrections.store_accepted(batch("/in/b1/f", "/in/b2/f"), 0, path)
+    corrections.store_accepted(batch("/in/b3/f"), 1, path)
+    assert corrections.folders_with_files(batch("/in/b1/new", "/in/b4/f"), 2, path) == []
+    (folder,) = corrections.folders_with_files(batch("/in/b1/f", "/in/b4/f"), 2, path)
+    stored = spark.read.schema(corrections.LINES).parquet(folder)
+    assert folder.startswith(f"{path}/batch_id=0/") and "/in/b1/f" in {row.source for row in stored.collect()}
+    # A copy of a stored file is not stored again, and so has no folder later.
+    corrections.store_accepted(batch("/in/b3/f"), 2, path)
+    (folder,) = corrections.folders_with_files(batch("/in/b3/f"), 3, path)
+    assert folder.startswith(f"{path}/batch_id=1/")
+    # Lines that were stored before files were listed are all looked through.
+    os.rename(f"{path}_files", f"{path}_unused")
+    assert len(corrections.folders_with_files(batch("/in/b9/f"), 3, path)) == 3
+
+
+def test_a_year_is_counted_anew_only_when_its_peak_was_taken_back(spark):
+    before = spark.createDataFrame([(1950, 2, 300, 200, "a"), (1951, 1, 150, 150, "a")], corrections.FIGURES)
+    changes = [(1950, "b", 200, 1), (1950, "a", 100, -1), (1951, "a", 150, -1), (1951, "a", 90, 1), (1952, "c", -5, 2)]
+    changes = spark.createDataFrame(changes, "year int, station_id string, temp_tenths int, n bigint")
+    assert as_multiset(corrections.changed_figures(before, changes).collect()) == as_multiset(
+        [(1950, 2, 400, 200, "a", False), (1951, 1, 90, 150, "a", True), (1952, 2, -10, -5, "c", False)]
+    )

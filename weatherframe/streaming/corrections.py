stream_corrected_yearly_stats: read earlier lines only for files that came again

Symptom: Every micro-batch read all earlier lines in its parts of the line table and all counts so far, so the work grew with the square of the number of batches.
Evidence: Over 2.36 million lines in 0.1 GB the query read 23.4 million rows and shuffled 463 MB; the stored lines were also shuffled twice, because they were grouped by one key more than the new ones.
Fix: A list of each batch's files tells which folders hold lines of files that came again, and yearly figures follow from the last ones plus the changes; counts are read only for years whose peak was taken back. Both sides of the join are grouped by the same key.
Effect: at 1 GB of input CPU 1448 -> 1119 s, shuffle 6.40 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.79 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 218 MB; at 6 GB of input CPU 17673 -> 6678 s, shuffle 113.28 -> 37.78 GB, spill 0.00 -> 0.00 GB, read 55.06 -> 37.89 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1439 -> 1199 s, shuffle 6.41 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.78 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -9,6 +9,10 @@ stream keeps two tables beside the results:
   station. Counts add up, and the greatest temperature with a count above zero is
   the year's peak, also after a correction has lowered it.
 
+What a batch costs follows its own size, not that of everything landed before. A
+list of each batch's files (``lines_files``) tells where lines of a file that came
+again are stored, and the counts are read only for years whose peak was taken back.
+
 Every micro-batch writes a folder of its own in each table and reads only folders
 of earlier ones, so a batch that is run again after a failure replaces its own
 output and counts nothing twice.
@@ -16,7 +20,7 @@ output and counts nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherframe.functions import fields
@@ -24,7 +28,7 @@ from weatherframe.operators import ingest
 from weatherframe.sources import paths
 from weatherframe.streaming import landing
 
-# The line table is cut by the landing folder of a file, so a batch reads what its folders hold.
+# The line table is cut by the landing folder of a file, so lines of a file are found in one part.
 PARTS = 64
 
 READING = ["year", "station_id", "temp_tenths"]
@@ -32,31 +36,54 @@ LINES = (
     "source string, byte_offset bigint, file_modified timestamp, year int, station_id string, temp_tenths int, "
     "old_year int, old_station_id string, old_temp_tenths int, batch_id bigint, part int"
 )
+FILES = "source string, part int, batch_id bigint"
 COUNTS = "year int, station_id string, temp_tenths int, n bigint, batch_id bigint"
+FIGURES = "year int, n bigint, sum_tenths bigint, max_tenths int, station_id string"
+
+
+def part_of_source() -> Column:
+    """The part of the line table that holds a file."""
+    folder = F.regexp_replace("source", r"/[^/]*\z", "")
+    return F.pmod(F.xxhash64(folder), F.lit(PARTS)).cast("int")
 
 
 def newest_lines(batch: DataFrame) -> DataFrame:
     """One row per line with its newest version; what a line without a valid reading holds is null."""
-    folder = F.regexp_replace("source", r"/[^/]*\z", "")
     typed = ingest.ingest_observations(batch)
     reading = [F.when(F.col("status") == fields.VALID, F.col(c)).alias(c) for c in READING]
     newest = typed.groupBy("source", "byte_offset").agg(F.max(F.struct("file_modified", *reading)).alias("new"))
-    return newest.withColumn("part", F.pmod(F.xxhash64(folder), F.lit(PARTS)).cast("int"))
+    return newest.withColumn("part", part_of_source())
+
+
+def folders_with_files(batch: DataFrame, batch_id: int, path: str) -> list[str]:
+    """List the files of a batch, and return the folders of earlier batches that hold lines of them."""
+    spark, listed = batch.sparkSession, f"{path}_files"
+    own = batch.select("source").distinct().withColumn("part", part_of_source())
+    landing.write_batch(own, batch_id, listed)
+    files = spark.read.schema(FILES).parquet(listed)
+    own = files.where(F.col("batch_id") == batch_id)
+    again = files.where(F.col("batch_id") < batch_id).join(own, "source", "left_semi")
+    found = {(row.batch_id, row.part) for row in again.select("batch_id", "part").distinct().collect()}
+    # Work folders from before files were listed hold batches without a list; any of their parts may matter.
+    unlisted = set(paths.partition_values(spark, path, "batch_id")) - set(paths.partition_values(spark, listed, "batch_id"))
+    found |= {(b, part) for b in unlisted for part in paths.partition_values(spark, f"{path}/batch_id={b}", "part")}
+    folders = [f"{path}/batch_id={b}/part={part}" for b, part in sorted(found)]
+    # A batch whose lines were all older than those stored has no folder.
+    return [folder for folder in folders if paths.path_exists(spark, folder)]
 
 
 def store_accepted(batch: DataFrame, batch_id: int, path: str) -> None:
     """Store the lines of a batch that are new or newer than those stored, with what they replace."""
-    spark, new = batch.sparkSession, newest_lines(batch)
-    key = ["source", "byte_offset", "part"]
-    if paths.path_exists(spark, path):
-        parts = [row.part for row in new.select("part").distinct().collect()]
-        stored = spark.read.schema(LINES).parquet(path).where((F.col("batch_id") < batch_id) & F.col("part").isin(parts))
+    new, key = newest_lines(batch), ["source", "byte_offset"]
+    folders = folders_with_files(batch, batch_id, path)
+    if folders:
+        stored = batch.sparkSession.read.schema(LINES).parquet(*folders)
         stored = stored.groupBy(*key).agg(F.max(F.struct("file_modified", *READING)).alias("old"))
         new = new.join(stored, key, "left").where("old is null or new.file_modified > old.file_modified")
     else:
         new = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
     replaced = [F.col(f"old.{c}").alias(f"old_{c}") for c in READING]
-    accepted = new.select(*key, "new.*", *replaced).hint("rebalance", "part")
+    accepted = new.select(*key, "part", "new.*", *replaced).hint("rebalance", "part")
     accepted.write.mode("overwrite").partitionBy("part").parquet(f"{path}/batch_id={batch_id}")
 
 
@@ -87,6 +114,40 @@ def yearly_figures(counts: DataFrame) -> DataFrame:
     ).select("year", "n", "sum_tenths", (-F.col("peak.rank")).alias("max_tenths"), "peak.station_id")
 
 
+def figures_before(spark: SparkSession, work_dir: str, batch_id: int) -> DataFrame:
+    """Each year's figures as the batches before ``batch_id`` left them."""
+    if not paths.path_exists(spark, f"{work_dir}/log"):
+        return yearly_figures(read_counts(spark, work_dir, -1))  # of no batch
+    log = spark.read.schema(f"{FIGURES}, batch_id bigint").parquet(f"{work_dir}/log")
+    return landing.read_current(spark, work_dir, ["year"], log.where(F.col("batch_id") < batch_id))
+
+
+def changed_figures(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """Figures of the years that ``changes`` touch, and whether their peak ``fell``.
+
+    Readings that went were counted before, so none of them beats the earlier peak. If the greatest
+    of them equals it, the peak may no longer hold, and only all counts can tell the next one.
+    """
+    reading = F.struct((-F.col("temp_tenths")).alias("rank"), F.col("station_id").alias("station_id"))
+    by_year = changes.groupBy("year").agg(
+        F.sum("n").alias("more"),
+        F.sum(F.col("temp_tenths") * F.col("n")).alias("more_tenths"),
+        F.min(F.when(F.col("n") > 0, reading)).alias("came"),
+        F.min(F.when(F.col("n") < 0, reading)).alias("went"),
+    )
+    peak = F.struct((-F.col("max_tenths")).alias("rank"), F.col("station_id").alias("station_id"))
+    earlier = before.where("n > 0").select("year", "n", "sum_tenths", peak.alias("peak"))
+    best = F.least("peak", "came")
+    return by_year.join(earlier, "year", "left").select(
+        "year",
+        (F.coalesce("n", F.lit(0)) + F.col("more")).alias("n"),
+        (F.coalesce("sum_tenths", F.lit(0)) + F.col("more_tenths")).alias("sum_tenths"),
+        (-best["rank"]).alias("max_tenths"),
+        best["station_id"].alias("station_id"),
+        F.coalesce(F.col("went") == F.col("peak"), F.lit(False)).alias("fell"),
+    )
+
+
 def corrected_yearly_stats(
     spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -100,13 +161,20 @@ def corrected_yearly_stats(
     def update(batch: DataFrame, batch_id: int) -> None:
         own = batch.sparkSession
         store_accepted(batch, batch_id, f"{work_dir}/lines")
-        accepted = own.read.schema(LINES).parquet(f"{work_dir}/lines").where(F.col("batch_id") == batch_id)
+        accepted = own.read.schema(LINES).parquet(f"{work_dir}/lines/batch_id={batch_id}")
         landing.write_batch(count_changes(accepted), batch_id, f"{work_dir}/counts")
-        changed = own.read.schema(COUNTS).parquet(f"{work_dir}/counts").where(F.col("batch_id") == batch_id)
-        years = changed.select("year").distinct()
-        figures = yearly_figures(read_counts(own, work_dir, batch_id).join(years, "year", "left_semi"))
-        # A year without readings stays in the log, as its earlier figures no longer hold.
-        landing.write_batch(years.join(figures, "year", "left"), batch_id, f"{work_dir}/log")
+        changes = own.read.schema(COUNTS).parquet(f"{work_dir}/counts/batch_id={batch_id}")
+        # A row per year, kept for the two jobs below.
+        changed = changed_figures(figures_before(own, work_dir, batch_id), changes).repartition(1).persist()
+        fallen = changed.where("fell").select("year")
+        figures = changed.where("not fell").drop("fell")
+        years = [row.year for row in fallen.collect()]
+        if years:
+            counts = read_counts(own, work_dir, batch_id).where(F.col("year").isin(years))
+            # A year without readings stays in the log, as its earlier figures no longer hold.
+            figures = figures.unionByName(fallen.join(yearly_figures(counts), "year", "left"))
+        landing.write_batch(figures, batch_id, f"{work_dir}/log")
+        changed.unpersist()
 
     stream = landing.landed_lines(spark, landing_dir, max_files_per_trigger)
     landing.run_available(stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(update))

@@ -66,9 +66,14 @@ def current_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
-def read_current(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of an update log: newest compaction plus later batches."""
-    log = read_log(spark, f"{work_dir}/log")
+def read_current(
+    spark: SparkSession, work_dir: str, keys: Sequence[str], log: DataFrame | None = None
+) -> DataFrame:
+    """The current table of an update log: newest compaction plus later batches.
+
+    ``log`` may be a part of the log, to leave out its last batches.
+    """
+    log = read_log(spark, f"{work_dir}/log") if log is None else log
     done = paths.partition_values(spark, f"{work_dir}/current", "upto", complete=True)
     if done:
         base = spark.read.parquet(f"{work_dir}/current/upto={done[-1]}")
