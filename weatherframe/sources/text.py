report_from_raw_text: replace marks only in lines that have one

Symptom: The yearly report over raw text spent nearly all its time on parsing lines.
Evidence: Filters on parsed fields are evaluated where the text is read, and the replacement of a byte order mark was evaluated again at each of their 64 references to the line, for every line.
Fix: The replacement runs only for lines that start with a mark or hold bytes that aren't UTF-8; other lines are parsed as they are. The text is still read once, and every line gives the same value as before.
Effect: at 1 GB of input CPU 1118 -> 780 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.20 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6182 -> 3735 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.22 -> 25.22 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1187 -> 529 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.20 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,9 +19,13 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     after (lines of a stored line table keep theirs). Returns ``source`` (the
     file path), ``value`` and ``file_modified`` (the file's modification time).
     """
+    # A filter on parsed fields evaluates this anew wherever they refer to the line. So the
+    # replacement runs only for lines it changes: those with a mark or with broken UTF-8.
+    line = F.col("value")
+    changes = line.startswith("\uFEFF") | ~F.is_valid_utf8(line)
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source"),
-        F.regexp_replace("value", "^\uFEFF", "").alias("value"),
+        F.when(changes, F.regexp_replace(line, "^\uFEFF", "")).otherwise(line).alias("value"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )
 
